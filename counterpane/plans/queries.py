@@ -8,6 +8,7 @@ its default parameters and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterpane.operators import documents as docs_ops
 from counterpane.operators import events as event_ops
@@ -109,3 +110,192 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day, how many US events arrived in later loads and how late."""
     ev = event_ops.normalize_events(read_table(spark, tables_dir, "news_events"), DATES, EVENT_RULES, keep_partition=True)
     return event_ops.late_event_audit(ev)
+
+
+# ---------------------------------------------------------- group aggregates
+from counterpane.functions.sizing import work_dir
+from counterpane.operators import diagnostics as diag
+from counterpane.operators import groups as group_ops
+from counterpane.operators import panel as panel_ops
+
+
+def _clean_aggregates(spark, tables_dir):
+    return group_ops.ingest_aggregates(read_table(spark, tables_dir, "group_aggregates"))[0]
+
+
+def _complete(spark, tables_dir):
+    return group_ops.complete_levels(group_ops.aggregate_cells(_clean_aggregates(spark, tables_dir)))
+
+
+def aggregates_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated aggregate rows: parsed dates, lower-cased statistic, repeats kept."""
+    return _clean_aggregates(spark, tables_dir)
+
+
+def aggregates_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregate rows rejected by validation, with the raw date text and a reason."""
+    return group_ops.ingest_aggregates(read_table(spark, tables_dir, "group_aggregates"))[1]
+
+
+def aggregate_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated aggregate rows summed, group keys split into grouping and level."""
+    return group_ops.aggregate_cells(_clean_aggregates(spark, tables_dir))
+
+
+def complete_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eighteen grouping x level cells per panel day and statistic."""
+    return _complete(spark, tables_dir)
+
+
+def subtract_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """B less A and D per panel, day, level and measure."""
+    return group_ops.subtract_subsets(_complete(spark, tables_dir))
+
+
+def complement_suspended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspended activity as the level total less every known group."""
+    return group_ops.complement_suspended(_complete(spark, tables_dir))
+
+
+def residual_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-weighted per-user averages of the B residual and the suspended group."""
+    return group_ops.residual_averages(_complete(spark, tables_dir))
+
+
+def _exclusive(spark, tables_dir):
+    return group_ops.exclusive_series(_complete(spark, tables_dir), DATES)
+
+
+def exclusive_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fifteen mutually exclusive daily series per panel."""
+    return _exclusive(spark, tables_dir)
+
+
+def negative_residual_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel days where a derived part is negative."""
+    return group_ops.negative_residual_check(_complete(spark, tables_dir))
+
+
+def series_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort memberships of the series present in the exclusive table."""
+    return group_ops.series_cohorts(_exclusive(spark, tables_dir))
+
+
+def aggregate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated, absent and unknown aggregate keys before summing."""
+    return group_ops.aggregate_key_check(_clean_aggregates(spark, tables_dir), DATES)
+
+
+# -------------------------------------------------------------------- panel
+def _panel(spark, tables_dir):
+    return panel_ops.balanced_panel(
+        _exclusive(spark, tables_dir),
+        read_table(spark, tables_dir, "collection_outages"),
+        read_table(spark, tables_dir, "study_periods"),
+        DATES,
+    )
+
+
+def balanced_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete daily panel with status flags, written partitioned by panel and read back."""
+    exclusive = _exclusive(spark, tables_dir)
+    panel_ops.assert_unique(exclusive, ["panel_id", "date", "series"], "exclusive series")
+    panel = panel_ops.balanced_panel(
+        exclusive,
+        read_table(spark, tables_dir, "collection_outages"),
+        read_table(spark, tables_dir, "study_periods"),
+        DATES,
+    )
+    path = work_dir(spark, "balanced_panel")
+    panel.write.mode("errorifexists").partitionBy("panel_id").parquet(path)
+    return spark.read.parquet(path).select(*panel.columns)
+
+
+def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells by status per panel, period and level."""
+    return panel_ops.status_summary(_panel(spark, tables_dir))
+
+
+def balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar coverage and observed days per series."""
+    return panel_ops.balance_check(_panel(spark, tables_dir), DATES)
+
+
+def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day, rows, columns and NULL cells of each raw feed."""
+    docs = read_table(spark, tables_dir, "news_docs")
+    events = read_table(spark, tables_dir, "news_events")
+    aggs = read_table(spark, tables_dir, "group_aggregates")
+    return panel_ops.source_coverage(
+        {
+            "news_docs": (docs, F.col("partition_date")),
+            "news_events": (events, F.col("partition_date")),
+            "group_aggregates": (aggs, group_ops._parsed_date()),
+        }
+    )
+
+
+def scale_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, mean and maximum of volume, users and outcome per series before treatment."""
+    return panel_ops.scale_summary(_panel(spark, tables_dir))
+
+
+def target_date_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates disrupted in some series, which may not serve as forecast targets."""
+    return panel_ops.target_date_exclusions(read_table(spark, tables_dir, "collection_outages"), DATES)
+
+
+# -------------------------------------------------------------- diagnostics
+def _rollup(spark, tables_dir):
+    return diag.rollup_series(_panel(spark, tables_dir))
+
+
+def rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sums overall, by grouping and by level."""
+    return _rollup(spark, tables_dir)
+
+
+def relationship_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each series' outcome moves with volume and users before treatment."""
+    return diag.relationship_summary(_panel(spark, tables_dir))
+
+
+def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday mean and spread of the total outcome before treatment."""
+    pre = panel_ops.days_of_period(read_table(spark, tables_dir, "study_periods"), "pretreatment")
+    return diag.weekday_profile(_rollup(spark, tables_dir), pre)
+
+
+def donor_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treated-versus-donor correlations in levels and weekly changes."""
+    return diag.donor_correlations(_panel(spark, tables_dir), DATES)
+
+
+def index_to_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome as a percentage of the series' own pre-treatment mean."""
+    return diag.index_to_mean(_panel(spark, tables_dir), DATES).select("panel_id", "series", "date", "index")
+
+
+def donor_average_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treated indexed path beside the mean of donor indexed paths, per level."""
+    return diag.donor_average_path(diag.index_to_mean(_panel(spark, tables_dir), DATES))
+
+
+def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag 1, 7, 14 and 28 autocorrelation of every rollup member before treatment."""
+    return diag.autocorrelation(_rollup(spark, tables_dir), DATES)
+
+
+def rolling_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed level, spread and changes of the daily total outcome."""
+    return diag.rolling_summary(_rollup(spark, tables_dir))
+
+
+def local_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short-run waves of total and grouping outcomes."""
+    return diag.local_waves(_rollup(spark, tables_dir))
+
+
+def rolling_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing eight-week correlation of the treated grouping with each donor grouping."""
+    return diag.rolling_correlation(_rollup(spark, tables_dir))
