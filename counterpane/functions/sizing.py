@@ -47,3 +47,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if base:
             spark.sparkContext.setCheckpointDir(base)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint directory.
+
+    Used after a stage whose result is small but whose plan is large (the
+    daily covariates, the balanced panel), so later self-joins and fits do
+    not re-plan or re-run the feed scans, and a lost executor recomputes
+    from the checkpoint instead of from the raw feeds.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return df.checkpoint(eager=True)

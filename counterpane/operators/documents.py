@@ -154,7 +154,7 @@ def us_context_documents(docs: DataFrame, rules: DocumentRules = DocumentRules()
 
 
 def daily_document_aggregates(
-    context_docs: DataFrame, rules: DocumentRules = DocumentRules(), source_rsd: float = 0.01
+    context_docs: DataFrame, rules: DocumentRules = DocumentRules(), source_rsd: float = 0.02
 ) -> DataFrame:
     """All daily document metrics in one grouped pass (days with documents only).
 

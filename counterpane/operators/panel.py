@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterpane.functions.columns import lit_date, safe_div
-from counterpane.functions.sizing import broadcast_if_small
 from counterpane.settings import LEVELS, PANEL_MEASURES, SERIES_GROUPINGS, StudyDates
 
 # Periods that label panel cells, in priority order (first match wins).
@@ -23,12 +22,21 @@ def _day_sequence(start, end):
     return F.explode(F.sequence(start, end, F.expr("interval 1 day")))
 
 
-def outage_days(outages: DataFrame, dates: StudyDates = StudyDates()) -> DataFrame:
-    """Distinct ``(level, date)`` pairs inside any outage interval and the panel window."""
-    days = outages.select("level", _day_sequence(F.col("start_date"), F.col("end_date")).alias("date"))
-    return days.where(
-        (F.col("date") >= lit_date(dates.panel_start)) & (F.col("date") <= lit_date(dates.panel_end))
-    ).distinct()
+def outage_days(outages: DataFrame, dates: StudyDates = StudyDates(), levels=LEVELS) -> DataFrame:
+    """Distinct ``(level, date)`` pairs inside any outage interval and the panel window.
+
+    Intervals are clipped to the panel window before expansion, and only
+    known levels are kept, so the result has at most
+    ``len(levels) x panel days`` rows whatever the outage table holds.
+    """
+    lo, hi = lit_date(dates.panel_start), lit_date(dates.panel_end)
+    clipped = outages.where(F.col("level").isin(*levels)).select(
+        "level",
+        F.greatest(F.col("start_date"), lo).alias("s"),
+        F.least(F.col("end_date"), hi).alias("e"),
+    )
+    days = clipped.where(F.col("s") <= F.col("e")).select("level", _day_sequence(F.col("s"), F.col("e")).alias("date"))
+    return days.distinct()
 
 
 def target_date_exclusions(outages: DataFrame, dates: StudyDates = StudyDates()) -> DataFrame:
@@ -36,13 +44,21 @@ def target_date_exclusions(outages: DataFrame, dates: StudyDates = StudyDates())
     return outage_days(outages, dates).groupBy("date").agg(F.sort_array(F.collect_set("level")).alias("levels"))
 
 
-def period_days(periods: DataFrame, labelled=LABELLED_PERIODS) -> DataFrame:
-    """One row per date with the first labelled period whose range holds it."""
+def period_days(periods: DataFrame, dates: StudyDates = StudyDates(), labelled=LABELLED_PERIODS) -> DataFrame:
+    """One row per panel date with the first labelled period whose range holds it.
+
+    Ranges are clipped to the panel window, so the result has at most one
+    row per panel day.
+    """
     rank = F.lit(len(labelled))
     for i, p in reversed(list(enumerate(labelled))):
         rank = F.when(F.col("period") == p, F.lit(i)).otherwise(rank)
-    days = periods.where(F.col("period").isin(*labelled)).select(
-        "period", rank.alias("rank"), _day_sequence(F.col("start_date"), F.col("end_date")).alias("date")
+    lo, hi = lit_date(dates.panel_start), lit_date(dates.panel_end)
+    clipped = periods.where(F.col("period").isin(*labelled)).select(
+        "period", rank.alias("rank"), F.greatest(F.col("start_date"), lo).alias("s"), F.least(F.col("end_date"), hi).alias("e")
+    )
+    days = clipped.where(F.col("s") <= F.col("e")).select(
+        "period", "rank", _day_sequence(F.col("s"), F.col("e")).alias("date")
     )
     return days.groupBy("date").agg(F.min_by("period", "rank").alias("period"))
 
@@ -96,8 +112,10 @@ def balanced_panel(
         .select("panel_id", "date", "s.series", "s.grouping", "s.level")
     )
     src = exclusive.select("panel_id", "date", "series", F.lit(True).alias("_src"), *measures)
-    out_days = broadcast_if_small(outage_days(outages, dates).withColumn("_disrupted", F.lit(True)))
-    per_days = broadcast_if_small(period_days(periods))
+    # Both day tables are bounded by the panel calendar (see their
+    # docstrings), so broadcasting them is safe at any data volume.
+    out_days = F.broadcast(outage_days(outages, dates).withColumn("_disrupted", F.lit(True)))
+    per_days = F.broadcast(period_days(periods, dates))
     cells = (
         grid.join(src, ["panel_id", "date", "series"], "left")
         .join(out_days, ["level", "date"], "left")

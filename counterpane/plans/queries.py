@@ -113,7 +113,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- group aggregates
-from counterpane.functions.sizing import work_dir
+from counterpane.functions.sizing import materialize, work_dir
 from counterpane.operators import diagnostics as diag
 from counterpane.operators import groups as group_ops
 from counterpane.operators import panel as panel_ops
@@ -299,3 +299,92 @@ def local_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing eight-week correlation of the treated grouping with each donor grouping."""
     return diag.rolling_correlation(_rollup(spark, tables_dir))
+
+
+# --------------------------------------------------------------- covariates
+from counterpane.operators import covariates as cov_ops
+
+
+def _covariates(spark, tables_dir):
+    doc_table = _document_daily_table(spark, tables_dir)
+    ev_table = _event_daily_table(spark, tables_dir)
+    long = cov_ops.covariate_features(
+        docs_ops.document_daily_metrics(doc_table),
+        docs_ops.actor_daily_metrics(doc_table, DOC_RULES),
+        event_ops.event_daily_metrics(ev_table),
+        event_ops.event_family_daily(ev_table, EVENT_RULES),
+        event_ops.event_category_daily(ev_table, EVENT_RULES),
+        DATES,
+    )
+    return materialize(long)
+
+
+def covariate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily news and event metrics as a long table in four covariate blocks."""
+    return _covariates(spark, tables_dir)
+
+
+def _stabilized(spark, tables_dir):
+    return cov_ops.stabilize_features(_covariates(spark, tables_dir))
+
+
+def stabilize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Covariates with their variance-stabilising transform."""
+    return _stabilized(spark, tables_dir)
+
+
+def eligible_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Covariates with enough varying history before the fit end."""
+    return cov_ops.eligible_features(_stabilized(spark, tables_dir), DATES.fit_end)
+
+
+def block_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, missing cells and observed days per covariate block."""
+    return cov_ops.block_coverage(_covariates(spark, tables_dir))
+
+
+def distribution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical centre and tail of eligible covariates before and after stabilising."""
+    st = _stabilized(spark, tables_dir)
+    return cov_ops.distribution_summary(st, cov_ops.eligible_features(st, DATES.fit_end), DATES)
+
+
+def feature_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearly collinear pairs of eligible covariates per block."""
+    st = _stabilized(spark, tables_dir)
+    return cov_ops.feature_redundancy(st, cov_ops.eligible_features(st, DATES.fit_end), DATES)
+
+
+def _standardized(spark, tables_dir):
+    st = _stabilized(spark, tables_dir)
+    return cov_ops.standardize_features(st, cov_ops.eligible_features(st, DATES.fit_end), DATES.fit_end)
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median-filled, z-scored eligible covariates fitted up to the fit end."""
+    return _standardized(spark, tables_dir)
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend, holiday and cyclical calendar covariates."""
+    return cov_ops.calendar_features(read_table(spark, tables_dir, "study_periods"))
+
+
+def block_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five principal component scores per covariate block."""
+    return cov_ops.block_pca(_standardized(spark, tables_dir), DATES.fit_end)[0]
+
+
+def _covariate_lags(spark, tables_dir):
+    return cov_ops.covariate_lags(cov_ops.block_pca(_standardized(spark, tables_dir), DATES.fit_end)[0])
+
+
+def covariate_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lagged component scores that never use the same day."""
+    return _covariate_lags(spark, tables_dir)
+
+
+def lag_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lagged components against each other and the panel's total outcome."""
+    y = diag.overall_outcome(_rollup(spark, tables_dir)).withColumnRenamed("x", "y")
+    return cov_ops.lag_diagnostics(_covariate_lags(spark, tables_dir), y, DATES)

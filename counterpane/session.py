@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "counterpane"):
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "counterpane",
+    driver_memory: str = "16g",
+):
     """Create or reuse a session with AQE, UTC time and no web UI.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to
@@ -23,6 +28,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if master:
         b = b.master(master)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM is the only executor.
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
