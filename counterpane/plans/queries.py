@@ -388,3 +388,196 @@ def lag_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lagged components against each other and the panel's total outcome."""
     y = diag.overall_outcome(_rollup(spark, tables_dir)).withColumnRenamed("x", "y")
     return cov_ops.lag_diagnostics(_covariate_lags(spark, tables_dir), y, DATES)
+
+
+# ------------------------------------------------------ state and factors
+import datetime as _dt
+
+from counterpane.operators import effects as eff_ops
+from counterpane.operators import evaluation as eval_ops
+from counterpane.operators import factors as factor_ops
+from counterpane.operators import models as model_ops
+from counterpane.operators import state as state_ops
+
+# Validation folds of the study: fold -> (first, last) validation day.
+FOLDS = {1: (_dt.date(2020, 9, 8), _dt.date(2021, 1, 5)), 2: (_dt.date(2020, 11, 7), _dt.date(2021, 1, 5))}
+
+
+def _panel_cached(spark, tables_dir):
+    return materialize(_panel(spark, tables_dir))
+
+
+def smoothed_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shrunken logit outcome rate per series and day."""
+    return state_ops.smoothed_rate(_panel(spark, tables_dir), DATES.fit_end)
+
+
+def rolling_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 3-, 7- and 14-day least-squares slopes of the log outcome."""
+    return state_ops.rolling_slope(state_ops.log_outcome(_panel(spark, tables_dir)))
+
+
+def state_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen lag, mean, slope, spread and change features per series and day."""
+    return state_ops.state_features(state_ops.log_outcome(_panel(spark, tables_dir)))
+
+
+def damped_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped-trend projection of each series' log outcome from every anchor day."""
+    wide = state_ops.state_wide(state_ops.log_outcome(_panel(spark, tables_dir)))
+    return state_ops.damped_projection(wide, DATES)
+
+
+def _factors(spark, tables_dir):
+    return factor_ops.activity_factors(_panel_cached(spark, tables_dir), DATES.fit_end)
+
+
+def activity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three latent activity factors per panel from log volume and users."""
+    return _factors(spark, tables_dir)["scores"]
+
+
+def reconstruct_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and users per series rebuilt from the activity factors."""
+    f = _factors(spark, tables_dir)
+    return factor_ops.reconstruct_activity(f["scores"], f["loadings"], f["scales"])
+
+
+def rate_to_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link-scale predictions turned into counts in rate and count mode."""
+    from counterpane.functions.columns import clip, sigmoid
+
+    panel = _panel_cached(spark, tables_dir)
+    rate = state_ops.smoothed_rate(panel, DATES.fit_end).select("panel_id", "series", "date", F.col("target").alias("z_rate"))
+    cells = panel.select("panel_id", "series", "date", F.col("n").alias("exposure"), F.log1p("fake_merged").alias("z_count"))
+    cells = cells.join(rate, ["panel_id", "series", "date"])
+    modes = F.array(
+        F.struct(F.lit("rate").alias("mode"), F.col("z_rate").alias("z")),
+        F.struct(F.lit("count").alias("mode"), F.col("z_count").alias("z")),
+    )
+    long = cells.select("panel_id", "series", "date", "exposure", F.explode(modes).alias("m")).select(
+        "panel_id", "series", "date", "m.mode", "m.z", "exposure"
+    )
+    return long.withColumn("count", model_ops.to_counts(F.col("z"), F.col("exposure"), F.col("mode")))
+
+
+def _naive_cells(spark, tables_dir):
+    return eval_ops.lagged_forecast(_panel_cached(spark, tables_dir), 7)
+
+
+def bridge_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency-weighted, shrunk log bias of a one-week-lag forecast over the last 28 fit days."""
+    return eval_ops.bridge_calibration(_naive_cells(spark, tables_dir), DATES.fit_end)
+
+
+def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of a one-week-lag forecast on the second validation window."""
+    s, e = FOLDS[2]
+    return eval_ops.forecast_score(_naive_cells(spark, tables_dir), s, e)
+
+
+def fold_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores per validation fold and horizon with a mean row."""
+    return eval_ops.fold_validation_summary(_naive_cells(spark, tables_dir), FOLDS)
+
+
+def _residuals(spark, tables_dir):
+    return eval_ops.prediction_residuals(_naive_cells(spark, tables_dir), FOLDS)
+
+
+def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cell log residuals of the fold forecasts."""
+    return _residuals(spark, tables_dir)
+
+
+def residual_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centred 14-day residual blocks pooled across folds."""
+    return eval_ops.residual_blocks(_residuals(spark, tables_dir))
+
+
+def blocked_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expanding-window validation splits over undisrupted target dates."""
+    out_days = panel_ops.outage_days(read_table(spark, tables_dir, "collection_outages"), DATES)
+    dates = eval_ops.target_dates(out_days, spark, DATES.panel_start + _dt.timedelta(days=1), DATES.fit_end)
+    return eval_ops.blocked_splits(dates, 3)
+
+
+# ------------------------------------------------------------------ models
+def _one_day_design(spark, tables_dir):
+    panel = _panel_cached(spark, tables_dir)
+    logs = state_ops.log_outcome(panel)
+    wide = state_ops.state_wide(logs)
+    return model_ops.one_day_design(logs, wide, DATES.fit_end)
+
+
+def ridge_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-target ridge (alpha 100) of next-day log outcomes on standardised state."""
+    z_train, y_train, _, _ = _one_day_design(spark, tables_dir)
+    return model_ops.fit_ridge(model_ops.cross_moments(z_train, y_train), 100.0)
+
+
+def elastic_net_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-target elastic net (alpha 1, l1 ratio 0.5) of next-day log outcomes."""
+    z_train, y_train, _, _ = _one_day_design(spark, tables_dir)
+    return model_ops.fit_elastic_net(model_ops.cross_moments(z_train, y_train), 1.0, 0.5)
+
+
+def knn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-nearest-neighbour forecasts of next-day log outcomes after the fit end."""
+    z_train, y_train, z_all, _ = _one_day_design(spark, tables_dir)
+    z_query = z_all.where(
+        (F.col("date") >= F.lit(DATES.fit_end.isoformat()).cast("date"))
+        & (F.col("date") <= F.lit((DATES.panel_end - _dt.timedelta(days=1)).isoformat()).cast("date"))
+    )
+    return model_ops.knn_regress(z_train, y_train, z_query, 10)
+
+
+# ----------------------------------------------------------------- effects
+def _effect_cells(spark, tables_dir):
+    return eff_ops.mean_counterfactual(_panel_cached(spark, tables_dir), DATES.fit_end)
+
+
+def effect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counterfactual and observed totals, prevented outcomes and reduction per period."""
+    periods = eff_ops.effect_periods(read_table(spark, tables_dir, "study_periods"))
+    return eff_ops.effect_summary(_effect_cells(spark, tables_dir), periods)
+
+
+def effect_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prevented outcomes of the fully treated period by grouping, level and channel."""
+    return eff_ops.effect_decomposition(_effect_cells(spark, tables_dir), DATES.treated_start, DATES.panel_end)
+
+
+def daily_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counterfactual, observed, gap and running gap from rollout start."""
+    return eff_ops.daily_effect(_effect_cells(spark, tables_dir), DATES.rollout_start, DATES.panel_end)
+
+
+def _draws(spark, tables_dir):
+    cells = _effect_cells(spark, tables_dir)
+    residuals = _residuals(spark, tables_dir)
+    blocks = materialize(eval_ops.residual_blocks(residuals))
+    drift = eff_ops.fold_drift(residuals)
+    draws = eff_ops.block_bootstrap(
+        cells.select("panel_id", "series", "date", "c"), blocks, drift, DATES.rollout_start, DATES.panel_end
+    )
+    return cells, draws
+
+
+def block_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resampled counterfactual paths per draw, date and series."""
+    return _draws(spark, tables_dir)[1]
+
+
+def daily_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile bands of the daily counterfactual total and gap across draws."""
+    cells, draws = _draws(spark, tables_dir)
+    return eff_ops.daily_bands(draws, cells.select("panel_id", "series", "date", "o"))
+
+
+def effect_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point values and percentile bands of prevented outcomes and reduction per period and cohort."""
+    cells, draws = _draws(spark, tables_dir)
+    periods = eff_ops.effect_periods(read_table(spark, tables_dir, "study_periods"))
+    cohorts = group_ops.series_cohorts(cells.select("series", "grouping", "level"))
+    return eff_ops.effect_intervals(draws, cells, periods, cohorts)
