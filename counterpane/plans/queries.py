@@ -7,6 +7,8 @@ its default parameters and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os as _os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,18 @@ def document_daily_covariates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw document rows that normalisation drops or repairs, with a reason."""
-    return docs_ops.document_quarantine(read_table(spark, tables_dir, "news_docs"), DATES)
+    """Raw document rows that normalisation drops or repairs, with a reason.
+
+    Writes the normalised documents and the quarantine side by side and
+    returns the quarantine read back.
+    """
+    raw = read_table(spark, tables_dir, "news_docs")
+    root = work_dir(spark, "document_quarantine")
+    docs_ops.normalize_documents(raw, DATES, DOC_RULES).write.partitionBy("date").parquet(_os.path.join(root, "documents"))
+    docs_ops.document_quarantine(raw, DATES).write.parquet(_os.path.join(root, "quarantine"))
+    return spark.read.parquet(_os.path.join(root, "quarantine")).select(
+        "gkg_record_id", "partition_date", "reason", "occurrences"
+    )
 
 
 def late_document_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +140,14 @@ def _complete(spark, tables_dir):
 
 
 def aggregates_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated aggregate rows: parsed dates, lower-cased statistic, repeats kept."""
-    return _clean_aggregates(spark, tables_dir)
+    """Validated aggregate rows: parsed dates, lower-cased statistic, repeats kept.
+
+    Rejected rows are written to a quarantine table with their raw date
+    text and a reason.
+    """
+    clean, quarantine = group_ops.ingest_aggregates(read_table(spark, tables_dir, "group_aggregates"))
+    quarantine.write.parquet(_os.path.join(work_dir(spark, "aggregates_ingest"), "quarantine"))
+    return clean
 
 
 def aggregates_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -581,3 +599,22 @@ def effect_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     periods = eff_ops.effect_periods(read_table(spark, tables_dir, "study_periods"))
     cohorts = group_ops.series_cohorts(cells.select("series", "grouping", "level"))
     return eff_ops.effect_intervals(draws, cells, periods, cohorts)
+
+
+# -------------------------------------------------------------------- jobs
+from counterpane.plans import jobs as job_ops
+
+
+def document_covariates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole document job; returns the written 65-metric daily table."""
+    return job_ops.document_covariates_job(spark, tables_dir, work_dir(spark, "document_job"), DATES, DOC_RULES)
+
+
+def event_covariates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole event job; returns the written 53-metric daily table."""
+    return job_ops.event_covariates_job(spark, tables_dir, work_dir(spark, "event_job"), DATES, EVENT_RULES)
+
+
+def exclusive_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole aggregate job; returns the written exclusive series of both statistics."""
+    return job_ops.exclusive_series_job(spark, tables_dir, work_dir(spark, "exclusive_job"), DATES)
