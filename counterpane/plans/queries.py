@@ -618,3 +618,80 @@ def event_covariates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exclusive_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole aggregate job; returns the written exclusive series of both statistics."""
     return job_ops.exclusive_series_job(spark, tables_dir, work_dir(spark, "exclusive_job"), DATES)
+
+
+# -------------------------------------------------------------- forecaster
+from counterpane.plans import forecasting as fc_plan
+
+
+def _prepared(spark, tables_dir, fit_end=None, mode="rate"):
+    panel = _panel_cached(spark, tables_dir)
+    prep = fc_plan.prepare(
+        panel,
+        _covariates(spark, tables_dir),
+        read_table(spark, tables_dir, "study_periods"),
+        read_table(spark, tables_dir, "collection_outages"),
+        fit_end or DATES.fit_end,
+        mode,
+        DATES,
+    )
+    return panel, prep
+
+
+def _fitted(spark, tables_dir, candidate=fc_plan.Candidate(), fit_end=None):
+    panel, prep = _prepared(spark, tables_dir, fit_end, candidate.mode)
+    fit = fc_plan.fit_two_stage(prep, candidate)
+    return panel, fc_plan.attach_count_bias(fit, panel)
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct multi-horizon design rows of both stages, with targets, disrupted target dates excluded."""
+    _, prep = _prepared(spark, tables_dir)
+    cols = ["panel_id", "anchor_date", "horizon", "target_date", "features", "targets"]
+    return prep["stage1"].select(F.lit("stage1").alias("stage"), *cols).unionByName(
+        prep["stage2"].select(F.lit("stage2").alias("stage"), *cols)
+    )
+
+
+def forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Design rows without targets from the fit end for horizons 1 to 120, past the calendar end."""
+    _, prep = _prepared(spark, tables_dir)
+    anchors = prep["factor_state"].select("panel_id", "date").where(F.col("date") == F.lit(DATES.fit_end.isoformat()).cast("date"))
+    last = DATES.fit_end + _dt.timedelta(days=120)
+    s1 = fc_plan._rows(prep["factor_state"], prep["external"], None, None, last, DATES, fc_plan.ForecastSettings(), anchors)
+    s2 = fc_plan._rows(prep["outcome_state"], prep["external"], None, None, last, DATES, fc_plan.ForecastSettings(), anchors)
+    cols = ["panel_id", "anchor_date", "horizon", "target_date", "missing_external", "features"]
+    return s1.select(F.lit("stage1").alias("stage"), *cols).unionByName(s2.select(F.lit("stage2").alias("stage"), *cols))
+
+
+def crossfit_stage1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold stage-one factor forecasts for late target dates."""
+    _, prep = _prepared(spark, tables_dir)
+    fit = fc_plan.fit_two_stage(prep)
+    return fit["oof"].select(
+        "panel_id", "anchor_date", "horizon", "target_date", F.posexplode("oof").alias("k", "prediction")
+    ).select("panel_id", "anchor_date", "horizon", "target_date", (F.col("k") + 1).alias("component"), "prediction")
+
+
+def two_stage_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of both stages (final and bridge fits) with the calibrated biases."""
+    _, fit = _fitted(spark, tables_dir)
+    c1 = fit["stage1_coef"].withColumn("stage", F.lit("stage1"))
+    c2 = fit["stage2_coef"].withColumn("stage", F.lit("stage2"))
+    coefs = c1.unionByName(c2).select(
+        "panel_id", "stage", "fit", F.posexplode(F.arrays_zip("intercepts", "weights")).alias("target", "c")
+    ).select("panel_id", "stage", "fit", "target", F.col("c.intercepts").alias("intercept"), F.col("c.weights").alias("weights"))
+    return coefs
+
+
+def horizon_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts of every series for horizons 1 to 120 from the fit end."""
+    _, fit = _fitted(spark, tables_dir)
+    out = fc_plan.forecast(fit, DATES.fit_end, 120)
+    return out.select("panel_id", "series", "anchor_date", "horizon", "target_date", "exposure", "z", "count")
+
+
+def counterfactual_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No-suspension counterfactual per series and day from rollout start to the analysis end."""
+    _, fit = _fitted(spark, tables_dir)
+    return fc_plan.counterfactual(fit, DATES)
