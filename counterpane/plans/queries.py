@@ -695,3 +695,18 @@ def counterfactual_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No-suspension counterfactual per series and day from rollout start to the analysis end."""
     _, fit = _fitted(spark, tables_dir)
     return fc_plan.counterfactual(fit, DATES)
+
+
+# ---------------------------------------------------------------- anomalies
+from counterpane.operators import anomalies as anomaly_ops
+
+
+def anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows with the cluster and anomaly flag of their pretreatment day.
+
+    Each pretreatment day's 120-value activity profile is reduced to two
+    principal components and clustered (seeded k-means, four clusters);
+    days in the smallest cluster are anomalous.
+    """
+    found = anomaly_ops.anomalous_days(_exclusive(spark, tables_dir), DATES)
+    return anomaly_ops.attach_anomalies(_panel(spark, tables_dir), materialize(found["flags"]), DATES)
