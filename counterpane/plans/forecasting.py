@@ -209,7 +209,8 @@ def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings:
     c2 = materialize(
         linear.fit_linear(m2, candidate.stage2, candidate.stage2_params, {"final": None, "bridge": index[bridge_train_end]})
     )
-    fit = {"prepared": prepared, "candidate": candidate, "stage1_coef": c1, "stage2_coef": c2, "oof": oof1}
+    fit = {"prepared": prepared, "candidate": candidate, "stage1_coef": c1, "stage2_coef": c2, "oof": oof1,
+           "stage1_rows": stage1, "stage2_rows": s2}
     fit.update(_calibrate(fit, bridge_start, settings))
     return fit
 

@@ -710,3 +710,27 @@ def anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = anomaly_ops.anomalous_days(_exclusive(spark, tables_dir), DATES)
     return anomaly_ops.attach_anomalies(_panel(spark, tables_dir), materialize(found["flags"]), DATES)
+
+
+# ------------------------------------------------------------------ search
+from counterpane.operators import search as search_ops
+
+SEARCH_FAMILIES = ("ridge", "elasticnet")
+
+
+def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-search scores of both stages' linear families on pre-bridge rows, best setting marked.
+
+    Stage one searches on the factor design; stage two on its design with
+    out-of-fold stage-one factors, as the forecaster trains it.
+    """
+    _, fit = _fitted(spark, tables_dir)
+    bridge_start = DATES.fit_end - _dt.timedelta(days=fc_plan.ForecastSettings().bridge_days - 1)
+    out = None
+    for stage in ("stage1", "stage2"):
+        rows = fit[f"{stage}_rows"].where(F.col("target_date") < F.lit(bridge_start.isoformat()).cast("date"))
+        rows = materialize(rows.select("panel_id", "target_date", "features", "targets"))
+        for family in SEARCH_FAMILIES:
+            scores = search_ops.random_search(rows, family)["scores"].withColumn("stage", F.lit(stage))
+            out = scores if out is None else out.unionByName(scores)
+    return out.select("panel_id", "stage", "family", "setting", "params", "splits", "split_mae", "mean_mae", "rank", "chosen")
