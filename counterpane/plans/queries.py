@@ -734,3 +734,18 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
             scores = search_ops.random_search(rows, family)["scores"].withColumn("stage", F.lit(stage))
             out = scores if out is None else out.unionByName(scores)
     return out.select("panel_id", "stage", "family", "setting", "params", "splits", "split_mae", "mean_mae", "rank", "chosen")
+
+
+# ------------------------------------------------------------------- trees
+from counterpane.operators import trees as tree_ops
+
+
+def tree_ensemble_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature importances of 100-tree forests per factor target on the unscaled stage-one design.
+
+    The forests train on every stage-one design row with complete targets
+    up to the fit end, one forest per panel and target.
+    """
+    _, prep = _prepared(spark, tables_dir)
+    rows = materialize(fc_plan._complete_targets(prep["stage1"]).select("panel_id", "features", "targets"))
+    return tree_ops.importances(tree_ops.fit_tree_ensemble(rows))
