@@ -749,3 +749,29 @@ def tree_ensemble_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, prep = _prepared(spark, tables_dir)
     rows = materialize(fc_plan._complete_targets(prep["stage1"]).select("panel_id", "features", "targets"))
     return tree_ops.importances(tree_ops.fit_tree_ensemble(rows))
+
+
+# ---------------------------------------------------------------- backtest
+from counterpane.plans import backtest as bt_plan
+
+
+def _backtest(spark, tables_dir):
+    panel = _panel_cached(spark, tables_dir)
+    return bt_plan.backtest_tables(
+        panel, _covariates(spark, tables_dir), read_table(spark, tables_dir, "study_periods"),
+        read_table(spark, tables_dir, "collection_outages"), FOLDS, dates=DATES,
+    )
+
+
+def candidate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted validation score and rank of every candidate and of every bias-decay pair of the best one."""
+    t = _backtest(spark, tables_dir)
+    cols = ["panel_id", "short_wape", "long_wape", "long_bias", "short_series_wape", "wave_corr", "score", "rank", "chosen"]
+    cands = t["ranking"].select(F.lit("candidate").alias("kind"), F.col("candidate").alias("name"), *cols)
+    decays = t["decay_ranking"].select(F.lit("decays").alias("kind"), F.col("decays").alias("name"), *cols)
+    return cands.unionByName(decays)
+
+
+def backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole backtest; writes fold scores, rankings and residuals, returns the written candidate ranking."""
+    return bt_plan.write_backtest(_backtest(spark, tables_dir), work_dir(spark, "backtest"), spark)
