@@ -775,3 +775,28 @@ def candidate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole backtest; writes fold scores, rankings and residuals, returns the written candidate ranking."""
     return bt_plan.write_backtest(_backtest(spark, tables_dir), work_dir(spark, "backtest"), spark)
+
+
+# ----------------------------------------------------------------- reports
+from counterpane.plans import study as study_plan
+
+
+def effect_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole effects job on the two-stage counterfactual; writes the report tables, returns the summary.
+
+    The resampled bands use the same forecaster's residuals on the
+    validation folds.
+    """
+    panel, fit = _fitted(spark, tables_dir)
+    periods = read_table(spark, tables_dir, "study_periods")
+    residuals = study_plan.fold_residuals(
+        panel, _covariates(spark, tables_dir), periods, read_table(spark, tables_dir, "collection_outages"),
+        FOLDS, fit["candidate"], DATES,
+    )
+    cells = study_plan.effect_cells(fc_plan.counterfactual(fit, DATES), panel)
+    return study_plan.effect_report_job(spark, cells, residuals, periods, work_dir(spark, "effect_report"), DATES)
+
+
+def study_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study from raw feeds to effect tables with the default dates, groups and keyword lists."""
+    return study_plan.run_study(spark, tables_dir, work_dir(spark, "study"), FOLDS, DATES, DOC_RULES, EVENT_RULES)
