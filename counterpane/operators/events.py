@@ -194,3 +194,34 @@ def late_event_audit(events_with_load: DataFrame) -> DataFrame:
         F.count_if(delay > 60).alias("late_over_60"),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the late-arrival audit over the raw
+# ``news_events`` view, for the default study window and country.
+LATE_EVENT_AUDIT_SQL = """
+WITH kept AS (
+    SELECT global_event_id, partition_date, sql_date
+    FROM news_events
+    WHERE partition_date BETWEEN DATE '2019-11-30' AND DATE '2021-05-15'
+      AND sql_date BETWEEN 20191130 AND 20210515
+      AND action_geo_country_code = 'US'
+),
+first_load AS (
+    SELECT global_event_id, partition_date, sql_date,
+           row_number() OVER (PARTITION BY global_event_id ORDER BY partition_date, sql_date) AS r
+    FROM kept
+),
+dated AS (
+    SELECT partition_date, CAST(try_strptime(CAST(sql_date AS VARCHAR), '%Y%m%d') AS DATE) AS date
+    FROM first_load WHERE r = 1
+)
+SELECT date,
+       count(*) AS events,
+       count(*) FILTER (WHERE date_diff('day', date, partition_date) = 0) AS same_day,
+       count(*) FILTER (WHERE date_diff('day', date, partition_date) BETWEEN 1 AND 7) AS late_1_7,
+       count(*) FILTER (WHERE date_diff('day', date, partition_date) BETWEEN 8 AND 60) AS late_8_60,
+       count(*) FILTER (WHERE date_diff('day', date, partition_date) > 60) AS late_over_60,
+       CAST(max(date_diff('day', date, partition_date)) AS INTEGER) AS max_delay_days
+FROM dated
+GROUP BY date
+"""

@@ -234,3 +234,24 @@ def days_of_period(periods: DataFrame, name: str) -> DataFrame:
         .select(_day_sequence(F.col("start_date"), F.col("end_date")).alias("date"))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect) of the disrupted target dates over the raw
+# ``collection_outages`` view, for the default panel calendar.
+TARGET_DATE_EXCLUSIONS_SQL = """
+WITH clipped AS (
+    SELECT level,
+           greatest(start_date, DATE '2019-11-30') AS s,
+           least(end_date, DATE '2021-05-06') AS e
+    FROM collection_outages
+    WHERE level IN ('ha', 'ma', 'la')
+),
+days AS (
+    SELECT DISTINCT level, CAST(d AS DATE) AS date
+    FROM clipped, unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)
+    WHERE s <= e
+)
+SELECT date, list_sort(list(level)) AS levels
+FROM days
+GROUP BY date
+"""
