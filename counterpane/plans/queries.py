@@ -708,8 +708,12 @@ def anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     principal components and clustered (seeded k-means, four clusters);
     days in the smallest cluster are anomalous.
     """
-    found = anomaly_ops.anomalous_days(_exclusive(spark, tables_dir), DATES)
-    return anomaly_ops.attach_anomalies(_panel(spark, tables_dir), materialize(found["flags"]), DATES)
+    exclusive = materialize(_exclusive(spark, tables_dir))
+    found = anomaly_ops.anomalous_days(exclusive, DATES)
+    panel = panel_ops.balanced_panel(
+        exclusive, read_table(spark, tables_dir, "collection_outages"), read_table(spark, tables_dir, "study_periods"), DATES
+    )
+    return anomaly_ops.attach_anomalies(panel, materialize(found["flags"]), DATES)
 
 
 # ------------------------------------------------------------------ search
