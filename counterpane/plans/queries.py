@@ -734,8 +734,9 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     for stage in ("stage1", "stage2"):
         rows = fit[f"{stage}_rows"].where(F.col("target_date") < F.lit(bridge_start.isoformat()).cast("date"))
         rows = materialize(rows.select("panel_id", "target_date", "features", "targets"))
+        prepared = search_ops.prepare_search(rows)
         for family in SEARCH_FAMILIES:
-            scores = search_ops.random_search(rows, family)["scores"].withColumn("stage", F.lit(stage))
+            scores = search_ops.random_search(rows, family, prepared=prepared)["scores"].withColumn("stage", F.lit(stage))
             out = scores if out is None else out.unionByName(scores)
     return out.select("panel_id", "stage", "family", "setting", "params", "splits", "split_mae", "mean_mae", "rank", "chosen")
 
