@@ -24,7 +24,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def powers(kind: str, base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    if len(_powers.get(kind, ())) < n:
+    if kind not in _powers or len(_powers[kind]) < n:
         steps = np.full(max(n, SLICE_BYTES + (1 << 18)), base, np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=np.uint64)
