@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterpane.llm.tables import small_side, stored
 from counterpane.llm.text import slices, utf8, words
 
 # Words are runs of ASCII letters and digits and of all other UTF-8 bytes.
@@ -87,42 +88,47 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Se
     texts of both classes the model finds nothing toxic.
     """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Toxic and clean texts that hold each word."""
         for batch in slices(batches):
             hashes, first = words(*utf8(batch.column("text")), lower=True, gap=GAP)
-            bags = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
-            bags = [np.concatenate([h.view(np.int64), n]) for h, n in bags]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(bags, pa.list_(pa.int64()))], ["toxic", "bag"])
+            bags = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(x) for x in bags])
+            known, at = np.unique(np.concatenate(bags), return_inverse=True)
+            sums = [np.bincount(at[toxic == k], minlength=len(known)) for k in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *map(pa.array, sums)], ["word", "bad", "good"])
 
     marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [
-        marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)
-    ]
+    chosen = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
     texts = docs.where("text is not null").select("doc_id", "text")
-    sample = texts.join(chosen[0].unionByName(chosen[1]), "doc_id").select("toxic", "text")
-    found = sample.mapInArrow(hashed, "toxic int, bag array<long>").toArrow()
-    toxic = np.array(found.column("toxic").to_pylist(), int)
-    bags = [np.asarray(x, np.int64) for x in found.column("bag").to_pylist()]
-    nothing = SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.array([40.0]))
-    if len(set(toxic)) < 2:
-        return nothing
-    hashes = np.concatenate([x[: len(x) // 2] for x in bags]).view(np.uint64)
-    owner = np.repeat(np.arange(len(bags)), [len(x) // 2 for x in bags])
-    n = np.concatenate([x[len(x) // 2 :] for x in bags])
-    known, at = np.unique(hashes, return_inverse=True)
-    bad, good = (np.bincount(at[toxic[owner] == k], minlength=len(known)) for k in (1, 0))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
-    tell = odds * np.sqrt(bad + good)
-    pick = np.sort(np.argsort(-np.abs(tell), kind="stable")[:FEATURES])
-    column = np.full(len(known), -1)
-    column[pick] = np.arange(len(pick))
-    counts = np.zeros((len(bags), len(pick)), np.float32)
-    use = column[at] >= 0
-    counts[owner[use], column[at[use]]] = n[use]
-    telling = counts[:, (odds[pick] > 2) & (bad[pick] >= 3)].sum(1)
-    grades = np.where(toxic == 1, np.searchsorted(GRADE_WORDS, telling, "right"), 0)
-    weights, thresholds = fit_ordinal(counts, grades)
-    return SeverityModel(known[pick], weights, thresholds)
+    chosen = small_side(stored(chosen[0].unionByName(chosen[1]), "chosen"))
+    sample = stored(texts.join(chosen, "doc_id").select("toxic", "text"), "sample")
+    n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.array([40.0]))
+
+    tallied = sample.mapInArrow(tally, "word long, bad long, good long").groupBy("word")
+    tallied = tallied.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    odds = F.ln((F.col("bad") + 0.5) / (n[1] + 1)) - F.ln((F.col("good") + 0.5) / (n[0] + 1))
+    best = F.abs(F.col("odds") * F.sqrt(F.col("bad") + F.col("good")))
+    picked = tallied.withColumn("odds", odds).orderBy(best.desc(), "word").limit(FEATURES).collect()
+    if not picked:
+        return SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.array([40.0]))
+    vocabulary = np.array([r["word"] for r in picked], np.int64).view(np.uint64)
+    order = np.argsort(vocabulary)
+    vocabulary = vocabulary[order]
+    telling = np.array([r["odds"] > 2 and r["bad"] >= 3 for r in picked])[order]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [x.tobytes() for x in _counts(batch, vocabulary)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.binary())], ["toxic", "counts"])
+
+    found = sample.mapInArrow(count, "toxic int, counts binary").toArrow()
+    toxic = found.column("toxic").to_numpy()
+    counts = np.frombuffer(b"".join(found.column("counts").to_pylist()), np.float32).reshape(len(toxic), -1)
+    grades = np.where(toxic == 1, np.searchsorted(GRADE_WORDS, counts[:, telling].sum(1), "right"), 0)
+    return SeverityModel(vocabulary, *fit_ordinal(counts, grades))
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
