@@ -147,7 +147,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
     )
-    members = stored(first.join(shared, "shingle").distinct().join(sets, "set_id"), "members")
+    sets = stored(sets, "distinct")
+    members = stored(first.join(shared, "shingle").distinct().join(sets.drop("doc_id"), "set_id"), "members")
 
     a, b = members.alias("a"), members.alias("b")
     flips = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
@@ -164,12 +165,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     met = met.groupBy(*ids).agg(F.count("*").alias("times"))
     pairs = stored(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), "pairs")
 
-    needed = members.select("doc_id", "set_id").distinct()
-    texts = docs.select("doc_id", "text").join(small_side(stored(needed, "needed")), "doc_id")
-    fragments = stored(_fragments(texts, size), "fragments")
-
     def links(pairs: DataFrame) -> DataFrame:
-        """Pairs that are similar: overlaps are counted in each fragment and summed."""
+        """Pairs that are similar: overlaps are counted in each fragment and summed. Only their own sets are read again."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
+        texts = docs.select("doc_id", "text").join(small_side(stored(needed, "needed")), "doc_id")
+        fragments = stored(_fragments(texts, size), "fragments")
         left = pairs.join(fragments.withColumnRenamed("set_id", "a").withColumnRenamed("shingles", "x"), "a")
         both = left.join(fragments.withColumnRenamed("set_id", "b").withColumnRenamed("shingles", "y"), ["b", "fragment"])
         counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
@@ -190,7 +190,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             one = one.select("shingle", "component", "x.*")
             a, b = one.alias("a"), one.where("component = c").alias("b")
         pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & near).select(*ids).distinct()
-        found = stored(found.unionByName(links(stored(pairs, "pairs"))), "found")
+        pairs = stored(pairs, "pairs")
+        if pairs.isEmpty():
+            continue
+        found = stored(found.unionByName(links(pairs)), "found")
         groups = stored(components(found), "groups")
 
     named = described.where("n_shingles > 0").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
