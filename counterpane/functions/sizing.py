@@ -1,4 +1,4 @@
-"""Size-checked broadcasting and shared work locations."""
+"""Shared work locations and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,23 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a settings or dimension table that may be broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the row count.
-
-    Settings tables are small by construction, but they are user input:
-    beyond the limit the plan keeps a shuffle join instead of shipping an
-    unbounded table to every executor.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.

@@ -24,10 +24,10 @@ from counterpane.functions.columns import lit_date
 from counterpane.operators.pca import component_scores, moment_table, principal_components
 from counterpane.settings import StudyDates, series_names
 
-# Measures of the activity profile: the outcome split and its sub-channels.
+# Measures of the activity profile: volume, users and the sub-channels of the outcome and of other posts.
 PROFILE_MEASURES = (
-    "fake_merged",
-    "not_fake",
+    "n",
+    "nusers",
     "fake_merged_initiation",
     "fake_merged_rt",
     "not_fake_conservative",

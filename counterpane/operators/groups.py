@@ -168,9 +168,18 @@ def complement_suspended(complete: DataFrame, measures=MEASURES) -> DataFrame:
     return _long_parts(wide, "suspended", measures, "suspended")
 
 
-def residual_averages(complete: DataFrame, measures=MEASURES) -> DataFrame:
+def average_cells(clean: DataFrame) -> DataFrame:
+    """Per-user averages by panel, day, grouping and level; repeated rows are averaged, not summed."""
+    means = clean.where(F.col("stat") == "avg").groupBy("panel_id", "date", "group").agg(*[F.avg(m).alias(m) for m in MEASURES])
+    return split_group_key(means).where(F.col("grouping").isNotNull()).select("panel_id", "date", "grouping", "level", *MEASURES)
+
+
+def residual_averages(complete: DataFrame, averages: DataFrame, measures=MEASURES) -> DataFrame:
     """Per-user averages of the B residual and of the suspended group.
 
+    ``averages`` comes from ``average_cells``. A part has no average on days on which
+    the average of one of its groups with users is absent.
+
     ``avg`` rows are totals divided by users, so ``avg x users`` restores a
     total. The derived average of a part is the signed sum of
     ``avg_g * users_g`` over the signed sum of ``users_g``, with users
@@ -179,7 +188,7 @@ def residual_averages(complete: DataFrame, measures=MEASURES) -> DataFrame:
     totals = complete.where(F.col("stat") == "total").select(
         "panel_id", "date", "grouping", "level", F.col("nusers").alias("_users")
     )
-    avgs = complete.where(F.col("stat") == "avg").join(totals, ["panel_id", "date", "grouping", "level"], "inner")
+    avgs = totals.join(averages, ["panel_id", "date", "grouping", "level"], "left")
     aggs = []
     for part, coefs in SET_COEFFICIENTS.items():
         coef = F.lit(0.0)
@@ -187,7 +196,8 @@ def residual_averages(complete: DataFrame, measures=MEASURES) -> DataFrame:
             coef = F.when(F.col("grouping") == grouping, F.lit(c)).otherwise(coef)
         aggs.append(F.sum(coef * F.col("_users")).alias(f"{part}__users"))
         for m in measures:
-            aggs.append(F.sum(coef * F.col(m) * F.col("_users")).alias(f"{part}__{m}"))
+            absent = (coef != 0) & (F.col("_users") != 0) & F.col(m).isNull()
+            aggs.append(F.when(~F.bool_or(absent), F.sum(coef * F.coalesce(F.col(m), F.lit(0.0)) * F.col("_users"))).alias(f"{part}__{m}"))
     wide = avgs.groupBy("panel_id", "date", "level").agg(*aggs)
     entries = F.array(
         *[

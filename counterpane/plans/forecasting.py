@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from counterpane.functions.columns import lit_date, log1p_pos, sigmoid
+from counterpane.functions.columns import clip, lit_date, log1p_pos, logit, sigmoid
 from counterpane.functions.sizing import materialize
 from counterpane.operators import covariates as cov_ops
 from counterpane.operators import design as design_ops
@@ -107,15 +107,16 @@ def prepare(
         "factor_state": materialize(factor_state), "outcome_state": materialize(outcome_state),
         "stage1": materialize(stage1), "stage2": materialize(stage2), "recon": materialize(recon),
         "excluded": excluded,
+        "priors": state_ops.smoothed_rate(panel, fit_end, settings.rate_prior_weight).select("panel_id", "series", "prior").distinct(),
     }
 
 
-def _rows(state, ext, targets, excluded, last_target, dates, settings, anchor_dates=None):
+def _rows(state, ext, targets, excluded, last_target, dates, settings, anchor_dates=None, steps=None):
     n_ext = ext.select(F.size("ext")).first()[0]
     n_state = state.select(F.size("state")).first()[0]
     rows = design_ops.direct_rows(
         state, ext, targets, excluded, last_target, dates.panel_start, settings.anchor_stride,
-        settings.max_horizon, settings.damping, anchor_dates,
+        settings.max_horizon, settings.damping, anchor_dates, steps,
     )
     return design_ops.pad_missing_external(rows, n_ext, n_state)
 
@@ -303,10 +304,9 @@ def forecast(fit: dict, anchor: dt.date, horizon: int, settings: ForecastSetting
     prepared = fit["prepared"]
     fs = factor_state if factor_state is not None else prepared["factor_state"]
     os_ = outcome_state if outcome_state is not None else prepared["outcome_state"]
-    s = ForecastSettings(**{**settings.__dict__, "max_horizon": horizon})
     anchors1 = fs.select("panel_id", "date").where(F.col("date") == lit_date(anchor))
-    s1 = _rows(fs, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), s, anchor_dates=anchors1)
-    s2 = _rows(os_, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), s, anchor_dates=anchors1)
+    s1 = _rows(fs, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), settings, anchor_dates=anchors1, steps=horizon)
+    s2 = _rows(os_, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), settings, anchor_dates=anchors1, steps=horizon)
     return _predict_counts(prepared, fit, s1, s2, "final", fit["factor_bias"], fit.get("count_bias"), decay_offset)
 
 
@@ -315,7 +315,7 @@ def counterfactual(fit: dict, dates: StudyDates = StudyDates(), settings: Foreca
 
     The second leg rebuilds the factor and outcome state from observed
     history up to the fit end plus the first leg's forecasts on the
-    rollout days, and continues the bias decay where the first leg ended.
+    rollout days (rates from the bias-corrected counts), and continues the bias decay where the first leg ended.
     """
     prepared = fit["prepared"]
     fit_end = prepared["fit_end"]
@@ -329,7 +329,11 @@ def counterfactual(fit: dict, dates: StudyDates = StudyDates(), settings: Foreca
     factors2 = hist_f.unionByName(fc_f)
     hist_o = prepared["outcome"].where(F.col("date") <= lit_date(fit_end))
     if fit["candidate"].mode == "rate":
-        fc_o = leg1.select("panel_id", F.col("series").alias("unit"), F.col("target_date").alias("date"), F.col("z").alias("x"))
+        k = settings.rate_prior_weight
+        rate = (F.col("count") + k * F.col("prior")) / (F.col("exposure") + k)
+        fc_o = leg1.join(prepared["priors"], ["panel_id", "series"]).select(
+            "panel_id", F.col("series").alias("unit"), F.col("target_date").alias("date"), logit(clip(rate, 1e-5, 1 - 1e-5)).alias("x")
+        )
     else:
         fc_o = leg1.select("panel_id", F.col("series").alias("unit"), F.col("target_date").alias("date"), F.log1p("count").alias("x"))
     outcome2 = hist_o.unionByName(fc_o)

@@ -177,7 +177,9 @@ def complement_suspended(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def residual_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-weighted per-user averages of the B residual and the suspended group."""
-    return group_ops.residual_averages(_complete(spark, tables_dir))
+    return group_ops.residual_averages(
+        _complete(spark, tables_dir), group_ops.average_cells(_clean_aggregates(spark, tables_dir))
+    )
 
 
 def _exclusive(spark, tables_dir):
@@ -226,7 +228,7 @@ def balanced_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = work_dir(spark, "balanced_panel")
     panel.write.mode("errorifexists").partitionBy("panel_id").parquet(path)
-    return spark.read.parquet(path).select(*panel.columns)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
 
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
