@@ -71,7 +71,8 @@ def repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(places, covered))
 
     def windows(w):
-        return F.transform(F.sequence(F.lit(1), F.size(w) - RUN + 1), lambda i: F.xxhash64(F.slice(w, i, RUN)))
+        # single words are looked up in place, while a slice would copy the whole array each time
+        return F.transform(F.sequence(F.lit(0), F.size(w) - RUN), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(RUN)]))
 
     return let(words, lambda w: F.when(F.size(w) >= RUN, let(windows(w), found)).otherwise(0))
 
