@@ -34,6 +34,10 @@ from counterpane.operators import state as state_ops
 from counterpane.settings import ForecastSettings, StudyDates
 
 
+# Earlier design rows that a cross-fit needs.
+MIN_CROSSFIT_ROWS = 100
+
+
 @dataclass(frozen=True)
 class Candidate:
     """One model candidate: a family and penalty per stage and an outcome mode."""
@@ -78,39 +82,60 @@ def outcome_series(panel: DataFrame, fit_end: dt.date, mode: str, prior_weight:
     return out.select("panel_id", F.col("series").alias("unit"), "date", "x")
 
 
-def prepare(
+def prepare_activity(
     panel: DataFrame,
     covariates: DataFrame,
     periods: DataFrame,
     outages: DataFrame,
     fit_end: dt.date,
-    mode: str = "rate",
     dates: StudyDates = StudyDates(),
     settings: ForecastSettings = ForecastSettings(),
     external: DataFrame | None = None,
 ) -> dict:
-    """Transforms refitted to ``fit_end`` and both stages' design rows."""
+    """Transforms refitted to ``fit_end`` and stage one's design rows, which both outcome modes share."""
     ext = external if external is not None else external_covariates(covariates, periods, fit_end)
     f = factor_ops.activity_factors(panel, fit_end)
     factor_scores = materialize(_units(f["scores"].withColumn("unit", F.concat(F.lit("f"), F.col("component"))), "unit", "score"))
-    factor_state = design_ops.state_arrays(factor_scores.withColumnRenamed("unit", "component"), ["panel_id", "component"], "component")
-    outcome = materialize(outcome_series(panel, fit_end, mode, settings.rate_prior_weight))
-    outcome_state = design_ops.combine_states(
-        design_ops.state_arrays(outcome.withColumnRenamed("unit", "series"), ["panel_id", "series"], "series"), factor_state
+    factor_state = materialize(
+        design_ops.state_arrays(factor_scores.withColumnRenamed("unit", "component"), ["panel_id", "component"], "component")
     )
     excluded = panel_ops.outage_days(outages, dates).select("date").distinct()
     stage1 = _rows(factor_state, ext, _pack_targets(factor_scores), excluded, fit_end, dates, settings)
-    stage2 = _rows(outcome_state, ext, _pack_targets(outcome), excluded, fit_end, dates, settings)
-    recon = _reconstruction(f["loadings"], f["scales"])
     return {
-        "fit_end": fit_end, "mode": mode, "external": ext, "factor_scores": factor_scores, "outcome": outcome,
-        "factor_state": materialize(factor_state), "outcome_state": materialize(outcome_state),
-        "stage1": materialize(stage1), "stage2": materialize(stage2), "recon": materialize(recon),
-        "excluded": excluded,
-        "priors": state_ops.smoothed_rate(panel, fit_end, settings.rate_prior_weight).select("panel_id", "series", "prior").distinct(),
+        "fit_end": fit_end, "external": ext, "factor_scores": factor_scores, "factor_state": factor_state,
+        "stage1": materialize(stage1), "recon": materialize(_reconstruction(f["loadings"], f["scales"])), "excluded": excluded,
     }
 
 
+def prepare_outcome(activity: dict, panel: DataFrame, mode: str = "rate", dates: StudyDates = StudyDates(),
+                    settings: ForecastSettings = ForecastSettings()) -> dict:
+    """Add stage two's outcome, state and design rows for one outcome mode to ``prepare_activity``'s tables."""
+    fit_end = activity["fit_end"]
+    outcome = materialize(outcome_series(panel, fit_end, mode, settings.rate_prior_weight))
+    outcome_state = materialize(design_ops.combine_states(
+        design_ops.state_arrays(outcome.withColumnRenamed("unit", "series"), ["panel_id", "series"], "series"), activity["factor_state"]
+    ))
+    stage2 = _rows(outcome_state, activity["external"], _pack_targets(outcome), activity["excluded"], fit_end, dates, settings)
+    priors = state_ops.smoothed_rate(panel, fit_end, settings.rate_prior_weight).select("panel_id", "series", "prior").distinct()
+    return activity | {"mode": mode, "outcome": outcome, "outcome_state": outcome_state, "stage2": materialize(stage2), "priors": priors}
+
+
+def prepare(
+    panel: DataFrame,
+    covariates: DataFrame,
+    periods: DataFrame,
+    outages: DataFrame,
+    fit_end: dt.date,
+    mode: str = "rate",
+    dates: StudyDates = StudyDates(),
+    settings: ForecastSettings = ForecastSettings(),
+    external: DataFrame | None = None,
+) -> dict:
+    """Transforms refitted to ``fit_end`` and both stages' design rows."""
+    activity = prepare_activity(panel, covariates, periods, outages, fit_end, dates, settings, external)
+    return prepare_outcome(activity, panel, mode, dates, settings)
+
+
 def _rows(state, ext, targets, excluded, last_target, dates, settings, anchor_dates=None, steps=None):
     n_ext = ext.select(F.size("ext")).first()[0]
     n_state = state.select(F.size("state")).first()[0]
@@ -173,55 +198,75 @@ def _complete_targets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("targets").isNotNull() & F.forall("targets", lambda v: v.isNotNull() & ~F.isnan(v)))
 
 
-def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings: ForecastSettings = ForecastSettings(), warmup: int = 90):
-    """Fit both stages, cross-fit stage one, and calibrate on the bridge window."""
-    fit_end = prepared["fit_end"]
-    bridge_start = fit_end - dt.timedelta(days=settings.bridge_days - 1)
-    bridge_train_end = bridge_start - dt.timedelta(days=1)
-    stage1 = _complete_targets(prepared["stage1"])
-    # Cross-fitting runs: target dates from first + warmup, cut in two runs.
-    first = stage1.agg(F.min("target_date")).first()[0]
-    last = stage1.agg(F.max("target_date")).first()[0]
-    start = first + dt.timedelta(days=warmup)
-    span = (last - start).days + 1
-    run2_start = start + dt.timedelta(days=(span + 1) // 2)
-    cutoffs = sorted({bridge_train_end, start - dt.timedelta(days=1), run2_start - dt.timedelta(days=1), fit_end})
-    index = {c: i for i, c in enumerate(cutoffs)}
-    m1 = materialize(linear.partial_moments(stage1, _blocks(cutoffs)))
-    c1 = materialize(
-        linear.fit_linear(
-            m1, candidate.stage1, candidate.stage1_params,
-            {
-                "final": None,
-                "bridge": index[bridge_train_end],
-                "cf1": index[start - dt.timedelta(days=1)],
-                "cf2": index[run2_start - dt.timedelta(days=1)],
-            },
-        )
-    )
-    in_run1 = (F.col("target_date") >= lit_date(start)) & (F.col("target_date") < lit_date(run2_start))
-    in_run2 = F.col("target_date") >= lit_date(run2_start)
-    # Out-of-fold factors: each run is predicted by a fit on strictly earlier targets.
-    oof1 = linear.predict(stage1.where(in_run1), c1, "cf1", "oof").unionByName(linear.predict(stage1.where(in_run2), c1, "cf2", "oof"))
+def crossfit_runs(target_dates: list[dt.date], warmup: int = 90) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of two runs with equally many target dates, from ``warmup`` days after the first one."""
+    days = sorted(set(target_dates))
+    late = [d for d in days if d >= days[0] + dt.timedelta(days=warmup)]
+    half = (len(late) + 1) // 2
+    return [(run[0], run[-1]) for run in (late[:half], late[half:]) if run]
+
+
+def stage_one_moments(activity: dict, settings: ForecastSettings = ForecastSettings()) -> dict:
+    """Moment sums of stage one's design rows, cut where its fits end; every model family is solved from them."""
+    rows = _complete_targets(activity["stage1"])
+    bridge_start = activity["fit_end"] - dt.timedelta(days=settings.bridge_days - 1)
+    # At most one row for each day of the calendar.
+    runs = crossfit_runs([r[0] for r in rows.select("target_date").distinct().collect()])
+    ends = {"final": activity["fit_end"], "bridge": bridge_start - dt.timedelta(days=1)}
+    ends |= {f"cf{k}": start - dt.timedelta(days=1) for k, (start, _) in enumerate(runs, 1)}
+    cutoffs = sorted(set(ends.values()))
+    return {
+        "rows": rows, "bridge_start": bridge_start, "runs": runs, "cutoffs": cutoffs,
+        "fits": {name: None if name == "final" else cutoffs.index(end) for name, end in ends.items()},
+        "moments": materialize(linear.partial_moments(rows, _blocks(cutoffs))),
+    }
+
+
+def fit_stage_one(prepared: dict, candidate: Candidate, shared: dict) -> dict:
+    """Fit and cross-fit stage one, and sum the moments of stage two's rows with the out-of-fold factors.
+
+    Each run of target dates is predicted by a fit on strictly earlier
+    targets. A panel with fewer than MIN_CROSSFIT_ROWS of these has no
+    prediction for that run.
+    """
+    rows = shared["rows"]
+    coef = materialize(linear.fit_linear(shared["moments"], candidate.stage1, candidate.stage1_params, shared["fits"]))
+    oof = None
+    for k, (start, end) in enumerate(shared["runs"], 1):
+        earlier = rows.where(F.col("target_date") < lit_date(start)).groupBy("panel_id").count()
+        able = earlier.where(F.col("count") >= MIN_CROSSFIT_ROWS).select("panel_id")
+        run = rows.where(F.col("target_date").between(lit_date(start), lit_date(end))).join(able, "panel_id", "left_semi")
+        part = linear.predict(run, coef, f"cf{k}", "oof")
+        oof = part if oof is None else oof.unionByName(part)
     keys = ["panel_id", "anchor_date", "horizon"]
-    s2 = prepared["stage2"].join(oof1.select(*keys, "oof"), keys, "inner")
+    s2 = prepared["stage2"].join(oof.select(*keys, "oof"), keys, "inner")
     s2 = _complete_targets(_augment(s2, prepared["recon"], "oof")).where(F.col("features").isNotNull())
-    m2 = materialize(linear.partial_moments(s2, _blocks(cutoffs)))
-    c2 = materialize(
-        linear.fit_linear(m2, candidate.stage2, candidate.stage2_params, {"final": None, "bridge": index[bridge_train_end]})
-    )
-    fit = {"prepared": prepared, "candidate": candidate, "stage1_coef": c1, "stage2_coef": c2, "oof": oof1,
-           "stage1_rows": stage1, "stage2_rows": s2}
-    fit.update(_calibrate(fit, bridge_start, settings))
+    moments = materialize(linear.partial_moments(s2, _blocks(shared["cutoffs"])))
+    return {"coef": coef, "oof": oof, "stage2_rows": s2, "stage2_moments": moments}
+
+
+def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings: ForecastSettings = ForecastSettings(),
+                  shared: dict | None = None, first: dict | None = None):
+    """Fit both stages, cross-fit stage one, and calibrate on the bridge window.
+
+    ``shared`` (from ``stage_one_moments``) and ``first`` (from
+    ``fit_stage_one``) spare candidates that agree on them the same work.
+    """
+    shared = shared or stage_one_moments(prepared, settings)
+    first = first or fit_stage_one(prepared, candidate, shared)
+    fits = {name: shared["fits"][name] for name in ("final", "bridge")}
+    c2 = materialize(linear.fit_linear(first["stage2_moments"], candidate.stage2, candidate.stage2_params, fits))
+    fit = {"prepared": prepared, "candidate": candidate, "stage1_coef": first["coef"], "stage2_coef": c2, "oof": first["oof"],
+           "stage1_rows": shared["rows"], "stage2_rows": first["stage2_rows"]}
+    fit.update(_calibrate(fit, shared["bridge_start"], settings))
     return fit
 
 
-def _one_step_rows(prepared, stage_key, state_key, start, end, settings):
+def _one_step_rows(prepared, state_key, start, end, settings):
     anchors = prepared[state_key].select("panel_id", "date").where(
         (F.col("date") >= lit_date(start - dt.timedelta(days=1))) & (F.col("date") <= lit_date(end - dt.timedelta(days=1)))
     )
-    rows = _rows(prepared[state_key], prepared["external"], None, None, end, StudyDates(), settings, anchor_dates=anchors)
-    return rows.where(F.col("horizon") == 1)
+    return _rows(prepared[state_key], prepared["external"], None, None, end, StudyDates(), settings, anchor_dates=anchors, steps=1)
 
 
 def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_bias=None, count_bias=None,
@@ -272,9 +317,9 @@ def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_
 def _calibrate(fit, bridge_start, settings):
     prepared = fit["prepared"]
     fit_end = prepared["fit_end"]
-    s1 = _one_step_rows(prepared, "stage1", "factor_state", bridge_start, fit_end, settings)
-    s2 = _one_step_rows(prepared, "stage2", "outcome_state", bridge_start, fit_end, settings)
-    cells = _predict_counts(prepared, fit, s1, s2, "bridge")
+    s1 = _one_step_rows(prepared, "factor_state", bridge_start, fit_end, settings)
+    s2 = _one_step_rows(prepared, "outcome_state", bridge_start, fit_end, settings)
+    cells = materialize(_predict_counts(prepared, fit, s1, s2, "bridge"))
     age = F.datediff(lit_date(fit_end), F.col("target_date"))
     norm = sum(settings.bridge_decay**a for a in range(settings.bridge_days))
     w = F.pow(F.lit(settings.bridge_decay), age) / F.lit(norm)
@@ -298,16 +343,28 @@ def attach_count_bias(fit: dict, panel: DataFrame, settings: ForecastSettings =
     return fit
 
 
-def forecast(fit: dict, anchor: dt.date, horizon: int, settings: ForecastSettings = ForecastSettings(),
-             factor_state: DataFrame | None = None, outcome_state: DataFrame | None = None, decay_offset: int = 0) -> DataFrame:
-    """Counts per series for horizons ``1..horizon`` from one anchor, with decaying bias corrections."""
-    prepared = fit["prepared"]
+def forecast_rows(prepared: dict, anchor: dt.date, horizon: int, settings: ForecastSettings = ForecastSettings(),
+                  factor_state: DataFrame | None = None, outcome_state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Design rows of both stages for horizons ``1..horizon`` from one anchor; they hold for every fit."""
     fs = factor_state if factor_state is not None else prepared["factor_state"]
     os_ = outcome_state if outcome_state is not None else prepared["outcome_state"]
-    anchors1 = fs.select("panel_id", "date").where(F.col("date") == lit_date(anchor))
-    s1 = _rows(fs, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), settings, anchor_dates=anchors1, steps=horizon)
-    s2 = _rows(os_, prepared["external"], None, None, anchor + dt.timedelta(days=horizon), StudyDates(), settings, anchor_dates=anchors1, steps=horizon)
-    return _predict_counts(prepared, fit, s1, s2, "final", fit["factor_bias"], fit.get("count_bias"), decay_offset)
+    anchors = fs.select("panel_id", "date").where(F.col("date") == lit_date(anchor))
+    last = anchor + dt.timedelta(days=horizon)
+    return tuple(
+        materialize(_rows(x, prepared["external"], None, None, last, StudyDates(), settings, anchor_dates=anchors, steps=horizon))
+        for x in (fs, os_)
+    )
+
+
+def forecast(fit: dict, anchor: dt.date, horizon: int, settings: ForecastSettings = ForecastSettings(),
+             factor_state: DataFrame | None = None, outcome_state: DataFrame | None = None, decay_offset: int = 0,
+             rows: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Counts per series for horizons ``1..horizon`` from one anchor, with decaying bias corrections.
+
+    ``rows`` are the design rows of ``forecast_rows``, where several fits or decays share them.
+    """
+    s1, s2 = rows or forecast_rows(fit["prepared"], anchor, horizon, settings, factor_state, outcome_state)
+    return _predict_counts(fit["prepared"], fit, s1, s2, "final", fit["factor_bias"], fit.get("count_bias"), decay_offset)
 
 
 def counterfactual(fit: dict, dates: StudyDates = StudyDates(), settings: ForecastSettings = ForecastSettings()) -> DataFrame:
