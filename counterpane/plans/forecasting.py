@@ -271,14 +271,19 @@ def _one_step_rows(prepared, state_key, start, end, settings):
 
 def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_bias=None, count_bias=None,
                     decay_offset: int = 0):
-    """Stage one, reconstruction, stage two and the count link, with decaying bias corrections."""
+    """Stage one, reconstruction, stage two and the count link, with decaying bias corrections.
+
+    The decays are the candidate's, or the rows' own where they have columns factor_decay and count_decay.
+    """
     cand = fit["candidate"]
-    keys = ["panel_id", "anchor_date", "horizon", "target_date"]
+    own = [c for c in ("factor_decay", "count_decay") if c in stage1_rows.columns]
+    factor_decay, count_decay = [F.col(c) for c in own] or [F.lit(cand.factor_decay), F.lit(cand.count_decay)]
+    keys = ["panel_id", "anchor_date", "horizon", "target_date", *own]
     f = linear.predict(stage1_rows, fit["stage1_coef"], which, "factors").select(*keys, "factors")
     if factor_bias is not None:
         f = f.join(factor_bias, "panel_id").withColumn(
             "factors",
-            F.zip_with("factors", "factor_bias", lambda a, b: a + b * F.pow(F.lit(cand.factor_decay), F.col("horizon") - 1 + decay_offset)),
+            F.zip_with("factors", "factor_bias", lambda a, b: a + b * F.pow(factor_decay, F.col("horizon") - 1 + decay_offset)),
         ).drop("factor_bias")
     s2 = stage2_rows.join(f, keys)
     s2 = _augment(s2, prepared["recon"], "factors")
@@ -305,7 +310,7 @@ def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_
         cells = cells.join(count_bias, ["panel_id", "series"], "left").withColumn(
             "count",
             F.greatest(
-                F.expm1(F.log1p("raw_count") + F.coalesce("bias", F.lit(0.0)) * F.pow(F.lit(cand.count_decay), F.col("horizon") - 1 + decay_offset)),
+                F.expm1(F.log1p("raw_count") + F.coalesce("bias", F.lit(0.0)) * F.pow(count_decay, F.col("horizon") - 1 + decay_offset)),
                 F.lit(0.0),
             ),
         ).drop("bias")
