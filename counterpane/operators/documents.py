@@ -237,9 +237,18 @@ def document_daily_metrics(daily_table: DataFrame) -> DataFrame:
     )
 
 
-def document_source_reach(daily_table: DataFrame) -> DataFrame:
-    """Approximate distinct outlets per day, overall and on the election theme."""
-    return daily_table.select("date", "us_source_count", "election_source_count")
+def document_source_reach(context_docs: DataFrame, spark, dates: StudyDates = StudyDates()) -> DataFrame:
+    """Distinct outlets per day, overall and on the election theme, counted exactly.
+
+    Documents are first reduced to one row per day and outlet, so an outlet
+    with most documents weighs no more than others in the second step. A day without
+    documents has 0 outlets and no election count.
+    """
+    outlets = context_docs.groupBy("date", "source").agg(F.bool_or("is_election").alias("election"))
+    daily = outlets.groupBy("date").agg(
+        F.count(F.lit(1)).alias("us_source_count"), F.count_if("election").alias("election_source_count")
+    )
+    return fill_calendar(daily, spark, dates.feed_start, dates.feed_end, ("us_source_count",))
 
 
 def actor_daily_metrics(daily_table: DataFrame, rules: DocumentRules = DocumentRules()) -> DataFrame:

@@ -201,7 +201,7 @@ def _complete_targets(rows: DataFrame) -> DataFrame:
 def crossfit_runs(target_dates: list[dt.date], warmup: int = 90) -> list[tuple[dt.date, dt.date]]:
     """First and last day of two runs with equally many target dates, from ``warmup`` days after the first one."""
     days = sorted(set(target_dates))
-    late = [d for d in days if d >= days[0] + dt.timedelta(days=warmup)]
+    late = [d for d in days if (d - days[0]).days >= warmup]
     half = (len(late) + 1) // 2
     return [(run[0], run[-1]) for run in (late[:half], late[half:]) if run]
 
@@ -212,6 +212,8 @@ def stage_one_moments(activity: dict, settings: ForecastSettings = ForecastSetti
     bridge_start = activity["fit_end"] - dt.timedelta(days=settings.bridge_days - 1)
     # At most one row for each day of the calendar.
     runs = crossfit_runs([r[0] for r in rows.select("target_date").distinct().collect()])
+    if not runs:
+        raise ValueError("the panel is too short to cross-fit stage one")
     ends = {"final": activity["fit_end"], "bridge": bridge_start - dt.timedelta(days=1)}
     ends |= {f"cf{k}": start - dt.timedelta(days=1) for k, (start, _) in enumerate(runs, 1)}
     cutoffs = sorted(set(ends.values()))

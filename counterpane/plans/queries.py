@@ -43,8 +43,8 @@ def document_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_source_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct outlets per day, overall and on the election theme."""
-    return docs_ops.document_source_reach(_document_daily_table(spark, tables_dir))
+    """Distinct outlets per day, overall and on the election theme."""
+    return docs_ops.document_source_reach(us_context_documents(spark, tables_dir), spark, DATES)
 
 
 def actor_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,6 +414,7 @@ def lag_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 import datetime as _dt
 
 from counterpane.operators import effects as eff_ops
+from counterpane.operators import reports as report_ops
 from counterpane.operators import evaluation as eval_ops
 from counterpane.operators import factors as factor_ops
 from counterpane.operators import models as model_ops
@@ -573,6 +574,16 @@ def daily_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eff_ops.daily_effect(_effect_cells(spark, tables_dir), DATES.rollout_start, DATES.panel_end)
 
 
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the headline, validation and decomposition reports and return them in one labelled table."""
+    reports = {
+        "headline": report_ops.headline(effect_summary(spark, tables_dir)),
+        "validation": report_ops.validation(fold_validation_summary(spark, tables_dir), FOLDS),
+        "decomposition": report_ops.decomposition(effect_decomposition(spark, tables_dir)),
+    }
+    return report_ops.write_reports(reports, work_dir(spark, "reports"))
+
+
 def _draws(spark, tables_dir):
     cells = _effect_cells(spark, tables_dir)
     residuals = _residuals(spark, tables_dir)
