@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterpane.llm.tables import let, stored
 
-GAPS = " \t\n\x0b\x0c\r"  # what parts words
+GAPS = r" \t\n\x0B\f\r"  # what parts words, as in a character class
 SYMBOLS = "#*$%&|<>"
 RUN = 5  # words in a window that may repeat
 
@@ -20,7 +20,7 @@ SAMPLE_ROWS = 2_000
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition on column ``text`` under which a document is rejected."""
+    """A named condition on the columns of ``text_measures`` under which a document is rejected."""
 
     name: str
     rejects: Column
@@ -28,23 +28,17 @@ class Rule:
 
 def split_words(text: Column) -> Column:
     """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda x: x != "")
-
-
-def word_characters(text: Column) -> Column:
-    """Code points in words."""
-    return F.length(F.translate(F.coalesce(text, F.lit("")), GAPS, ""))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{GAPS}]+"), "")
 
 
 def symbols(text: Column) -> Column:
     """Characters that stand for markup, tables or noise."""
-    whole = F.coalesce(text, F.lit(""))
-    return F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SYMBOLS}]+", ""))
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.translate(x, GAPS, "") != "")
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(f"[^{GAPS}]"))
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
@@ -84,10 +78,10 @@ def default_rules() -> list[Rule]:
     capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
     lines = F.size(F.split(text, "\n"))
     return [
-        Rule("symbols", symbols(text) * 20 > word_characters(text)),
+        Rule("symbols", F.col("n_symbols") * 20 > F.col("word_chars")),
         Rule("capitals", capitals * 2 > letters),
-        Rule("repeated_lines", repeated_lines(text) * 10 > lines * 3),
-        Rule("letters", letters * 2 < word_characters(text)),
+        Rule("repeated_lines", F.col("n_dup_lines") * 10 > lines * 3),
+        Rule("letters", letters * 2 < F.col("word_chars")),
     ]
 
 
@@ -96,7 +90,7 @@ def order_rules(docs: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) ->
 
     The order changes how soon a text is rejected, never whether it is.
     """
-    sample = stored(docs.select("text").limit(rows), "sample").cache()
+    sample = stored(text_measures(docs.limit(rows)), "sample").cache()
     counts = sample.agg(*[F.count_if(r.rejects).alias(r.name) for r in rules]).first()
     rates = {}
     for rule in rules:
@@ -120,13 +114,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     A null text has no words, and neither has one of white space alone.
     """
-    words = split_words(F.col("text"))
-    counted = docs.select("doc_id", "text", let(words, lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("r"))).alias("_w"))
+
+    def measures(words: Column) -> Column:
+        # code points in words are counted on the words strung together
+        return F.struct(F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("c"), repeated_words(words).alias("r"))
+
+    counted = docs.select("doc_id", "text", let(split_words(F.col("text")), measures).alias("_w"))
     return counted.select(
         "doc_id",
         "text",
         F.col("_w.n").cast("long").alias("n_words"),
-        word_characters(F.col("text")).cast("long").alias("word_chars"),
+        F.col("_w.c").cast("long").alias("word_chars"),
         symbols(F.col("text")).cast("long").alias("n_symbols"),
         repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
         F.col("_w.r").cast("long").alias("n_repeat_words"),

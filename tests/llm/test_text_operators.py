@@ -173,7 +173,7 @@ def test_quality_rules_reject_noise_in_any_order(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rules = quality.default_rules()
     for order in (rules, rules[::-1]):
-        kept = df.select("doc_id", quality.first_rejection(order).isNull().alias("kept")).collect()
+        kept = quality.text_measures(df).select("doc_id", quality.first_rejection(order).isNull().alias("kept")).collect()
         assert [r.kept for r in sorted(kept)] == [True, False, False, False, False]
 
 
