@@ -14,8 +14,9 @@ GAPS = r" \t\n\x0B\f\r"  # what parts words, as in a character class
 SYMBOLS = "#*$%&|<>"
 RUN = 5  # words in a window that may repeat
 
-# Rows that costs and rejection rates are estimated on.
+# Rows that costs and rejection rates are estimated on, and the tasks they are dealt to.
 SAMPLE_ROWS = 2_000
+SAMPLE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -86,11 +87,13 @@ def default_rules() -> list[Rule]:
 
 
 def order_rules(docs: DataFrame, rules: list[Rule], rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Sort rules by rejections per second, measured on ``rows`` texts that are read first.
+    """Sort rules by rejections per second, measured on a random sample of about ``rows`` texts.
 
     The order changes how soon a text is rejected, never whether it is.
     """
-    sample = stored(text_measures(docs.limit(rows)), "sample").cache()
+    share = min(1.0, rows / max(docs.count(), 1))
+    sample = docs.select("doc_id", "text").sample(share, seed=11).repartition(SAMPLE_TASKS)
+    sample = stored(text_measures(sample), "sample").cache()
     counts = sample.agg(*[F.count_if(r.rejects).alias(r.name) for r in rules]).first()
     rates = {}
     for rule in rules:

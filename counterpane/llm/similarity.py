@@ -176,8 +176,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         sums = counted.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "m", "shared")])
         return sums.where(F.col("shared") * 100 >= (F.col("n") + F.col("m") - F.col("shared")) * percent).select("a", "b")
 
-    found = stored(links(pairs), "found")
-    groups = stored(components(found), "groups")
+    groups = components(links(pairs))
     for step in ("groups", "sets"):
         open_ = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
         open_ = open_.withColumn("component", F.coalesce("component", "set_id"))
@@ -193,8 +192,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             continue
-        found = stored(found.unionByName(links(pairs)), "found")
-        groups = stored(components(found), "groups")
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links(pairs)))
 
     named = described.where("n_shingles > 0").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))

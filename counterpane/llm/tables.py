@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from counterpane.functions.sizing import work_dir
@@ -50,7 +50,7 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Smallest id that each id of the links (a, b) can reach: columns id, component.
+    """Smallest id that each id of the links (a, b) can reach: columns id, component. Ids that reach none smaller are left out.
 
     Alternates two contractions until nothing changes: every id links its larger
     neighbours, then its smaller ones, to its smallest neighbour. The number of
@@ -61,21 +61,24 @@ def components(edges: DataFrame) -> DataFrame:
     def smallest(links: DataFrame) -> DataFrame:
         return links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
 
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    links = stored(links, "links")
+    def written(links: DataFrame) -> tuple[DataFrame, dict]:
+        """The stored links, and their count and checksum, taken while they are written."""
+        sums = Observation()
+        checksum = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        links = stored(links.distinct().observe(sums, F.count("*").alias("n"), checksum.alias("checksum")), "links")
+        return links, sums.get
+
+    links, sums = written(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = both.join(smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
+        large = large.where("u <> v")
         small = large.join(smallest(large), "u")
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
-        new = stored(small.where("u <> v").distinct(), "links")
-        sums = [x.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() for x in (links, new)]
-        links = new
-        if sums[0] == sums[1]:
-            break
-    ends = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    return ends.unionByName(links.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
+        before = sums
+        links, sums = written(small.where("u <> v"))
+        if sums == before:
+            return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
 
 def let(value: Column, body) -> Column:
