@@ -6,6 +6,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
@@ -24,6 +26,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def grouped_for(df: DataFrame, partition: str) -> DataFrame:
+    """Deal rows to tasks by the column that names their folder before a partitioned write.
+
+    Files per folder then follow its size: a large folder is split between
+    tasks, and small ones don't get a file from every task.
+    """
+    return df.hint("rebalance", F.col(partition))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -70,7 +70,7 @@ def document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_table(spark, tables_dir, "news_docs")
     root = work_dir(spark, "document_quarantine")
-    docs_ops.normalize_documents(raw, DATES, DOC_RULES).write.partitionBy("date").parquet(_os.path.join(root, "documents"))
+    grouped_for(docs_ops.normalize_documents(raw, DATES, DOC_RULES), "date").write.partitionBy("date").parquet(_os.path.join(root, "documents"))
     docs_ops.document_quarantine(raw, DATES).write.parquet(_os.path.join(root, "quarantine"))
     return spark.read.parquet(_os.path.join(root, "quarantine")).select(
         "gkg_record_id", "partition_date", "reason", "occurrences"
@@ -125,7 +125,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- group aggregates
-from counterpane.functions.sizing import materialize, work_dir
+from counterpane.functions.sizing import grouped_for, materialize, work_dir
 from counterpane.operators import diagnostics as diag
 from counterpane.operators import groups as group_ops
 from counterpane.operators import panel as panel_ops

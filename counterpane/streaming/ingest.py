@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterpane.functions.sizing import grouped_for
 from counterpane.operators.documents import normalize_documents
 from counterpane.operators.events import normalize_events
 from counterpane.settings import DocumentRules, EventRules, StudyDates
@@ -37,7 +38,7 @@ def append_new(batch: DataFrame, table_path: str, key: str, partition: str) -> N
     if table_exists(spark, table_path):
         seen = spark.read.parquet(table_path).select(key)
         new = batch.join(seen, key, "left_anti")
-    new.write.mode("append").partitionBy(partition).parquet(table_path)
+    grouped_for(new, partition).write.mode("append").partitionBy(partition).parquet(table_path)
 
 
 def _run(stream: DataFrame, process, checkpoint: str, max_files: int | None):
