@@ -27,17 +27,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that stand more than once; emptied ones go.
+    """Documents without the passages of over 50 words that stand more than once; emptied ones go.
 
     The earliest place of a passage isn't spared: what many documents
-    share is boilerplate. A character that a cut splits is left out.
+    share is boilerplate.
     """
-    cut = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_kept"))
-    changed = docs.join(stored(cut, "cut"), "doc_id", "left")
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "\ufffd", "")
-    left = changed.withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(whole))
-    left = left.where("_kept is null or length(_kept) > 0")
-    return left.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    cut = repeats.cut_word_runs(docs, longest=50).where((F.col("n_cut") == 0) | F.col("text").rlike(r"[^\t-\r ]"))
+    return cut.withColumn("n_chars", F.when(F.col("n_cut") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ match of every position in one sweep over the text.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterpane.llm.tables import small_side, stored
-from counterpane.llm.text import mix, prefix_hashes, slices, span_hashes, utf8
+from counterpane.llm.text import mix, prefix_hashes, slices, span_hashes, utf8, words
 
 ANCHOR = 128
 # Bytes of segments that one index holds. Anchors with more are split by what surrounds them.
@@ -28,6 +29,9 @@ INDEX_BYTES = 1 << 20
 # Passages in a row that share a part after each split; single passages need no index.
 SPLITS = (32, 4, 1)
 PLACE_BITS = np.uint64(28)
+# Bytes that stand for one word where passages are counted in words; they hold 41 bits of its hash.
+CODE = 7
+WORD = re.compile(rb"[^\t-\r ]+")
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -302,3 +306,67 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return named.join(small_side(spans), "row", "left").select("doc_id", "text", "spans").mapInArrow(run, schema)
+
+
+def _word_codes(docs: DataFrame) -> DataFrame:
+    """``docs`` (row, text) with CODE bytes in place of each word.
+
+    Only the first byte of a code is above 64, so equal stretches have their words at the same places.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, first = words(*utf8(batch.column("text")))
+            codes = np.empty((len(hashes), CODE), np.uint8)
+            codes[:, 0] = (hashes & np.uint64(31)) + np.uint64(65)
+            for k in range(1, CODE):
+                codes[:, k] = (hashes >> np.uint64(6 * k - 1) & np.uint64(63)) + np.uint64(1)
+            places = pa.py_buffer((first * CODE).astype(np.int64))
+            text = pa.LargeStringArray.from_buffers(batch.num_rows, places, pa.py_buffer(codes.tobytes()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), text.cast(pa.string())], ["row", "text"])
+
+    return docs.select("row", "text").mapInArrow(run, "row long, text string")
+
+
+def cut_word_runs(docs: DataFrame, longest: int = 50) -> DataFrame:
+    """``docs`` without the passages of more than ``longest`` words that stand more than once.
+
+    A passage may have any length in bytes. Words are parted by ASCII white space, whose kind and amount
+    don't matter, and a passage never crosses documents. All places of a passage go, each with the
+    white space after it. ``docs`` has doc_id and text; other columns stay as they are. The added
+    column n_cut counts the words removed. Repeated rows are copies of each other.
+    """
+    size, names = longest + 1, docs.columns
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    coded = _word_codes(named.select(F.col("_row").alias("row"), "text")).where(F.octet_length("text") >= size * CODE)
+    coded = stored(coded, "coded")  # read twice, and a task then needs one Python worker, not two
+    spans = stored(repeated_spans(coded, size * CODE), "spans").select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+
+    def cut(text: str, spans: list[dict]) -> tuple[str, int]:
+        data, gone = text.encode(), []
+        for s in sorted(spans, key=lambda s: s["start"]):
+            # of the repeated stretches, only those that begin with a whole word are passages
+            first, last = -(-s["start"] // CODE), s["end"] // CODE - size
+            if first <= last:
+                if gone and first <= gone[-1][1]:
+                    gone[-1][1] = max(gone[-1][1], last + size)
+                else:
+                    gone.append([first, last + size])
+        begins = [m.start() for m in WORD.finditer(data)] + [len(data)]
+        kept, at = [], 0
+        for first, end in gone:
+            kept.append(data[at : begins[first]])
+            at = begins[end]
+        return b"".join([*kept, data[at:]]).decode(), sum(end - first for first, end in gone)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
+            for k, found in enumerate(batch.column("_spans").to_pylist()):
+                if found:
+                    texts[k], counts[k] = cut(texts[k], found)
+            columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string()), "n_cut": pa.array(counts)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    joined = named.join(small_side(spans), "_row", "left").select(*names, "_spans")
+    return joined.mapInArrow(run, docs.withColumn("n_cut", F.lit(0).cast("long")).schema)

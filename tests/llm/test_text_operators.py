@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from counterpane.llm import mixing, packing, quality, repeats, similarity, token_store
 
 SCHEMA = "doc_id long, text string, source string, ids int, row string, `order` int"
@@ -96,6 +97,38 @@ def test_remove_repeats(docs, rows, index_bytes, monkeypatch):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_cut_word_runs(docs, rows):
+    words = {r[0]: WORD.findall(r[1] or "") for r in rows}
+    seen = collections.Counter(tuple(w[k : k + 51]) for w in words.values() for k in range(len(w) - 50))
+    got = {r.doc_id: r for r in repeats.cut_word_runs(docs).collect()}
+    assert len(got) == len(rows)
+    for i, text, *_ in rows:
+        w, gone = words[i], set()
+        for k in range(len(w) - 50):
+            if seen[tuple(w[k : k + 51])] > 1:
+                gone.update(range(k, k + 51))
+        assert got[i].n_cut == len(gone), i
+        assert got[i].text == text if not gone else WORD.findall(got[i].text) == [x for k, x in enumerate(w) if k not in gone], i
+
+
+def made_up_words(rng, n):
+    """Invented words of up to three letters, so that 51 of them take far less than 400 bytes."""
+    return ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 3))) for _ in range(n)]
+
+
+def test_short_passages_of_over_50_words_are_cut(spark):
+    rng = random.Random(5)
+    long, short = made_up_words(rng, 51), made_up_words(rng, 50)
+    own = [made_up_words(rng, 80) for _ in range(4)]
+    texts = [" ".join([*own[k][:40], "<", *(long if k < 2 else short), ">" * (k + 1), *own[k][40:]]) for k in range(4)]
+    texts = [t.replace("<", "<" * (k + 1), 1) for k, t in enumerate(texts)]
+    df = spark.createDataFrame([(k, t, "a", len(t)) for k, t in enumerate(texts)], "doc_id long, text string, source string, n_chars int")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, df, "").collect()}
+    for k in range(4):
+        want = texts[k].replace(" ".join(long) + " ", "")
+        assert (got[k].text, got[k].n_chars) == (want, len(want))
+
+
 def test_match_lengths():
     rng = np.random.default_rng(2)
     for text in (rng.integers(97, 99, 60), np.tile(rng.integers(97, 100, 9), 8), np.full(20, 97), rng.integers(0, 2, 50)):
