@@ -20,10 +20,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of similar ones."""
-    groups = similarity.similar_groups(docs, size=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(small_side(stored(copies, "copies")), "doc_id", "left_anti")
+    """One row, that with the smallest doc_id, of each group of similar documents.
+
+    A doc_id may stand in many rows. Rows are told apart by doc_id and text, and of those that agree in both one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similarity.similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    members = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("group"), F.count("*").alias("times"))
+    members = stored(members, "members")
+    ids = keyed.select("_row", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    chosen = members.join(ids, "_row").groupBy("group").agg(first.alias("_row")).select("_row")
+    copies = members.join(chosen, "_row", "left_anti").select("_row")
+    left = keyed.join(small_side(stored(copies, "copies")), "_row", "left_anti")
+    repeated = members.where("times > 1").select("_row")
+    if not repeated.isEmpty():
+        repeated = small_side(repeated)
+        once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        left = left.join(repeated, "_row", "left_anti").unionByName(once)
+    return left.select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -250,3 +250,15 @@ def test_repeated_rows(spark, tokenizer):
     assert sorted(r.n_removed for r in repeats.remove_repeats(df).collect()) == [0, 660, 660]
     assert packing.pack(df, tokenizer).agg(F.sum("length")).first()[0] == token_store.token_digest(df, tokenizer).agg(F.sum("n_tokens")).first()[0]
     assert quality.judge_quality(df).count() == 3
+
+
+def test_repeated_rows_leave_one_document(spark):
+    """Through both stages that look for copies. The texts are made up for the test."""
+    rng = random.Random(6)
+    a, b, c = (" ".join(made_up_words(rng, 300)) for _ in range(3))
+    near = a + " end"
+    rows = [(1, a), (1, a), (1, near), (2, a), (1, b), (3, c), (3, c), (None, c)]
+    df = spark.createDataFrame([(i, t, "a", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars int")
+    one = corpus_pipeline.drop_near_copies(spark, df, "").localCheckpoint()
+    left = sorted((r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, one, "").collect())
+    assert left in (sorted([(1, x), (1, b), (3, c)]) for x in (a, near))
