@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterpane.llm.tables import let
+from counterpane.llm.tables import let, small_side, stored
 
 # Roles that set the scene and don't take part.
 SCENE = ("system",)
@@ -19,27 +19,48 @@ def rotate_perspectives(turns: DataFrame, block: int = 256) -> DataFrame:
     every participant, their own turns stand as ``<|assistant|>``, those of others
     as ``<|user|>`` with the speaker's name, and system turns as ``<|system|>``.
 
-    Dialogues are rendered in blocks of ``block`` turn numbers, which bounds a row however long
-    one dialogue is; participants are those who speak in the block. Returns
-    conv_id, block, speaker, n_turns, n_targets, text and targets: where the
+    Dialogues are rendered in blocks of ``block`` turn numbers, so that a long one spans many rows.
+    Every participant of the dialogue has a view of each block, also where they are silent. A block
+    begins with the system turns of all earlier blocks; other earlier turns stand only in their own
+    block. Returns conv_id, block, speaker, n_turns (without those from earlier
+    blocks), n_targets, text and targets: where the
     assistant's words and their end marks stand in ``text``, as (start, end) in
     characters from 0. Only these count for training.
 
     Turns are ordered by number, then speaker, then text. Repeated rows count
     once. A null role is the speaker ``unknown``, a null text is empty, and null
     turn numbers come first in block 0. Null conv_ids form one dialogue. A
-    block without participants has no row. Other columns are left out.
+    dialogue without participants has no row. Other columns are left out.
     """
-    said = turns.select(
+    numbered = turns.select(
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / block), F.lit(0)).cast("long").alias("block"),
         F.coalesce("turn", F.lit(-1)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    blocks = said.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
-    speakers = F.array_except(F.array_distinct(F.col("said.role")), F.array(*[F.lit(x) for x in SCENE]))
-    views = blocks.withColumn("speaker", F.explode(speakers))
+    )
+    said = F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("own")
+    blocks = numbered.distinct().groupBy("conv_id", "block").agg(said)
+
+    # Dialogues of many blocks: who takes part, and the system turns.
+    long = numbered.groupBy("conv_id").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
+    long = small_side(stored(long.select(F.col("conv_id").alias("long_id")), "long"))
+    scene = F.col("role").isin(*SCENE)
+    casts = numbered.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi").groupBy(F.col("conv_id").alias("cast_id")).agg(
+        F.collect_set(F.when(~scene, F.col("role"))).alias("cast"),
+        F.collect_set(F.when(scene, F.struct("block", "turn", "role", "text"))).alias("scene"),
+    )
+    blocks = blocks.join(small_side(stored(casts, "casts")), F.col("conv_id").eqNullSafe(F.col("cast_id")), "left")
+    earlier = F.array_sort(F.filter("scene", lambda x: x["block"] < F.col("block")))
+    earlier = F.transform(earlier, lambda x: F.struct(x["turn"].alias("turn"), x["role"].alias("role"), x["text"].alias("text")))
+    speakers = F.array_except(F.array_distinct(F.col("own.role")), F.array(*[F.lit(x) for x in SCENE]))
+    views = blocks.select(
+        "conv_id",
+        "block",
+        F.size("own").cast("long").alias("n_turns"),
+        F.when(F.col("scene").isNull(), F.col("own")).otherwise(F.concat(earlier, "own")).alias("said"),
+        F.explode(F.coalesce("cast", speakers)).alias("speaker"),
+    )
 
     def line(x):
         head = (
@@ -75,7 +96,7 @@ def rotate_perspectives(turns: DataFrame, block: int = 256) -> DataFrame:
         "conv_id",
         "block",
         "speaker",
-        F.size("said").cast("long").alias("n_turns"),
+        "n_turns",
         F.size("shown.targets").cast("long").alias("n_targets"),
         "shown.text",
         "shown.targets",

@@ -126,3 +126,19 @@ def test_perspectives_of_odd_rows(spark):
     got = dialogues.rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()
     assert sorted((str(r.conv_id), r.block, r.speaker) for r in got) == [("3", 0, "x"), ("3", 2, "x"), ("None", 0, "unknown")]
     assert dialogues.rotate_perspectives(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_perspectives_of_long_dialogues(spark):
+    """Everyone sees every block, with the system turns so far. The dialogue is made up for the test."""
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "al", "Hello."), (1, 2, "bo", "Hi."), (1, 5, "al", "Bye."), (1, 9, "system", "Be brief."), (1, 12, "bo", "Yes.")]
+    turns += [(None, *t[1:]) for t in turns] + [(2, 0, "system", "Be kind."), (2, 1, "cy", "Hello.")]
+    df = spark.createDataFrame([(*t, "") for t in turns], TURNS)
+    got = {(r.conv_id, r.block, r.speaker): r for r in dialogues.rotate_perspectives(df, block=4).collect()}
+    assert set(got) == {(c, b, s) for c in (1, None) for b in range(4) for s in ("al", "bo")} | {(2, 0, "cy")}
+    for c in (1, None):
+        assert got[c, 1, "bo"].text == "<|system|>Be kind.<|end|>\n<|user|>al: Bye.<|end|>\n"
+        assert got[c, 2, "al"].text == "<|system|>Be kind.<|end|>\n<|system|>Be brief.<|end|>\n"
+        assert got[c, 3, "bo"].text == "<|system|>Be kind.<|end|>\n<|system|>Be brief.<|end|>\n<|assistant|>Yes.<|end|>\n"
+        own = got[c, 3, "bo"]
+        assert [own.text[t.start : t.end] for t in own.targets] == ["Yes.<|end|>\n"]
+        assert [got[c, b, "al"].n_turns for b in range(4)] == [3, 1, 1, 1]
