@@ -92,15 +92,17 @@ def pack(
     tokenizer: str,
     end_id: int = 1,
     window: int = 2048,
-    quantum: int = 512,
+    quantum: int = 64,
     targets: dict[str, float] | None = None,
 ) -> DataFrame:
     """Place every token of ``docs`` (doc_id, source, text) in one window.
 
     ``targets`` gives token proportions by source; a source without a positive
     one comes after all others. By default each source keeps its own share of
-    all tokens, so every window mixes the corpus as a whole. ``quantum`` divides
-    ``window`` and is the longest stretch of one source served at a time.
+    all tokens. ``quantum`` divides ``window`` and is the longest stretch of one
+    source served at a time. Proportions hold over several windows. A single
+    window has ``window / quantum`` turns, so it follows them only as closely as
+    so few turns can, and sources with a smaller share than one turn are missing from some.
 
     Returns a row for each piece: doc_id, source, start (ids of its document
     before it), length, ids_crc32, doc_tokens, sequence_id, offset. All windows

@@ -179,6 +179,19 @@ def test_pack(docs, rows, tokenizer, targets):
             assert abs(served - want * 256 * (k + 1)) <= 3 * 64
 
 
+def test_single_windows_follow_many_sources(spark, tokenizer):
+    """Each of 20 sources stands in every full window, at most two turns off its share."""
+    rows = [(i, "some more words " * 100, f"s{i % 20}") for i in range(400)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer).collect()
+    last, served = max(p.sequence_id for p in pieces), collections.Counter()
+    for p in pieces:
+        served[p.sequence_id, p.source] += p.length
+    assert last > 20
+    for k in range(last - 1):
+        for s in range(20):
+            assert abs(served[k, f"s{s}"] - 2048 / 20) <= 2 * 64
+
+
 def test_quality(docs, rows):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text, *_ in rows:
