@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpane.llm import (
     dialogues,
+    manifest,
     mixing,
     neighbours,
     packing,
@@ -88,3 +90,15 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Repeat documents so that small sources weigh more, in random order."""
     docs = _read(spark, tables, "documents")
     return mixing.replicate(docs, mixing.repetition_rates(docs))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a copy of the table in which a fifth of the texts lost their capitals."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    rows = manifest.prove_rows(_read(spark, tables, "documents"), {"text": F.when(altered, lowered).otherwise(F.col("text"))})
+    rows = rows.withColumns({
+        "proof_sha256": manifest.proof_digest(F.col("siblings")),
+        "folded_root": manifest.fold_proof(F.col("found"), F.col("siblings")),
+    })
+    return rows.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
