@@ -17,6 +17,7 @@ from counterpane.llm import (
     quality,
     repeats,
     similarity,
+    simhash,
     token_store,
     toxicity,
     urls,
@@ -102,3 +103,8 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
         "folded_root": manifest.fold_proof(F.col("found"), F.col("siblings")),
     })
     return rows.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def simhash_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most 4 bits."""
+    return simhash.simhash_groups(_read(spark, tables, "documents"))
