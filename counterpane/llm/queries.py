@@ -15,6 +15,7 @@ from counterpane.llm import (
     neighbours,
     packing,
     quality,
+    ranking,
     repeats,
     similarity,
     simhash,
@@ -108,3 +109,8 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def simhash_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in at most 4 bits."""
     return simhash.simhash_groups(_read(spark, tables, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranking.search(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
