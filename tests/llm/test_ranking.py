@@ -52,9 +52,9 @@ def made_up_tables():
     return docs, queries
 
 
-@pytest.mark.parametrize("k,first,at_once", [(50, 200, 10**6), (3, 50, 100), (10**6, 500, 10**6)])
-def test_search_equals_scoring_everything(spark, monkeypatch, k, first, at_once):
-    monkeypatch.setattr(ranking, "FIRST_ROUND", first)
+@pytest.mark.parametrize("k,cells,at_once", [(50, 1 << 20, 10**6), (3, 600, 100), (10**6, 1000, 10**6)])
+def test_search_equals_scoring_everything(spark, monkeypatch, k, cells, at_once):
+    monkeypatch.setattr(ranking, "CELLS", cells)
     monkeypatch.setattr(ranking, "TERMS_AT_ONCE", at_once)
     docs, queries = made_up_tables()
     found = ranking.search(spark.createDataFrame(docs, DOCS).repartition(5), spark.createDataFrame(queries, "item_id int, text string"), k)
