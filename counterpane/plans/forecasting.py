@@ -9,15 +9,17 @@ activity they imply. Stage two trains on out-of-fold stage-one factors
 will see. One-day-ahead forecasts over the last fit days give recency-
 weighted biases that decay with the horizon.
 
-Everything is a Spark plan keyed by ``panel_id``; fits reduce rows to
-per-panel moment sums (:mod:`counterpane.operators.linear`), and the
-design, predictions and forecasts stay distributed.
+Either stage can use any family of :mod:`counterpane.operators.learners`. Several
+families are fitted side by side, so all their pairs share one chain of Spark jobs. Each panel chooses
+its own settings by a random search on the days before the bridge window, and the choice travels as
+rows into the fits. Everything is keyed by ``panel_id`` and the families of both stages.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import functools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,9 @@ from counterpane.operators import covariates as cov_ops
 from counterpane.operators import design as design_ops
 from counterpane.operators import evaluation as eval_ops
 from counterpane.operators import factors as factor_ops
-from counterpane.operators import linear
+from counterpane.operators import learners
 from counterpane.operators import panel as panel_ops
+from counterpane.operators import search
 from counterpane.operators import state as state_ops
 from counterpane.settings import ForecastSettings, StudyDates
 
@@ -40,12 +43,12 @@ MIN_CROSSFIT_ROWS = 100
 
 @dataclass(frozen=True)
 class Candidate:
-    """One model candidate: a family and penalty per stage and an outcome mode."""
+    """One model candidate: a family per stage and an outcome mode. Without params each panel searches for its own."""
 
     stage1: str = "ridge"
-    stage1_params: dict = field(default_factory=lambda: {"alpha": 100.0})
+    stage1_params: dict | None = None
     stage2: str = "ridge"
-    stage2_params: dict = field(default_factory=lambda: {"alpha": 100.0})
+    stage2_params: dict | None = None
     mode: str = "rate"
     factor_decay: float = 0.97
     count_decay: float = 0.99
@@ -116,8 +119,18 @@ def prepare_outcome(activity: dict, panel: DataFrame, mode: str = "rate", dates:
         design_ops.state_arrays(outcome.withColumnRenamed("unit", "series"), ["panel_id", "series"], "series"), activity["factor_state"]
     ))
     stage2 = _rows(outcome_state, activity["external"], _pack_targets(outcome), activity["excluded"], fit_end, dates, settings)
+    stage2 = materialize(stage2)
+    _check_alignment(activity["stage1"], stage2)
     priors = state_ops.smoothed_rate(panel, fit_end, settings.rate_prior_weight).select("panel_id", "series", "prior").distinct()
-    return activity | {"mode": mode, "outcome": outcome, "outcome_state": outcome_state, "stage2": materialize(stage2), "priors": priors}
+    return activity | {"mode": mode, "outcome": outcome, "outcome_state": outcome_state, "stage2": stage2, "priors": priors}
+
+
+def _check_alignment(stage1: DataFrame, stage2: DataFrame) -> None:
+    """Fail if the stages' design rows differ in panel, anchor, target or horizon."""
+    keys = ["panel_id", "anchor_date", "target_date", "horizon"]
+    sides = [rows.select(*keys, F.lit(n).alias("n")) for rows, n in ((stage1, 1), (stage2, -1))]
+    if not sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
+        raise ValueError("the design rows of stage one and stage two don't match")
 
 
 def prepare(
@@ -187,13 +200,6 @@ def _augment(rows: DataFrame, recon: DataFrame, factors_col: str) -> DataFrame:
     return j.drop("_logs", "r_series", "r_measure", "r_mean", "r_sd", "r_L")
 
 
-def _blocks(cutoffs: list[dt.date]) -> "F.Column":
-    blk = F.lit(0)
-    for c in sorted(cutoffs):
-        blk = blk + F.when(F.col("target_date") > lit_date(c), 1).otherwise(0)
-    return blk
-
-
 def _complete_targets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("targets").isNotNull() & F.forall("targets", lambda v: v.isNotNull() & ~F.isnan(v)))
 
@@ -206,62 +212,78 @@ def crossfit_runs(target_dates: list[dt.date], warmup: int = 90) -> list[tuple[d
     return [(run[0], run[-1]) for run in (late[:half], late[half:]) if run]
 
 
-def stage_one_moments(activity: dict, settings: ForecastSettings = ForecastSettings()) -> dict:
-    """Moment sums of stage one's design rows, cut where its fits end; every model family is solved from them."""
-    rows = _complete_targets(activity["stage1"])
-    bridge_start = activity["fit_end"] - dt.timedelta(days=settings.bridge_days - 1)
-    # At most one row for each day of the calendar.
-    runs = crossfit_runs([r[0] for r in rows.select("target_date").distinct().collect()])
-    if not runs:
-        raise ValueError("the panel is too short to cross-fit stage one")
-    ends = {"final": activity["fit_end"], "bridge": bridge_start - dt.timedelta(days=1)}
-    ends |= {f"cf{k}": start - dt.timedelta(days=1) for k, (start, _) in enumerate(runs, 1)}
-    cutoffs = sorted(set(ends.values()))
-    return {
-        "rows": rows, "bridge_start": bridge_start, "runs": runs, "cutoffs": cutoffs,
-        "fits": {name: None if name == "final" else cutoffs.index(end) for name, end in ends.items()},
-        "moments": materialize(linear.partial_moments(rows, _blocks(cutoffs))),
-    }
+def choose_settings(designs: DataFrame, families: dict[str, dict | None], last: dt.date) -> DataFrame:
+    """Each design's setting of every family: the given one, or the best of a search on target dates up to ``last``."""
+    searched = tuple(f for f, params in families.items() if params is None)
+    chosen = [search.random_search(designs, searched, last).where("chosen").select(*learners.KEYS, "family", "params")] if searched else []
+    for family, params in families.items():
+        if params is not None:
+            given = F.create_map(*[F.lit(v) for k, x in params.items() for v in (k, float(x))])
+            chosen.append(designs.select(*learners.KEYS, F.lit(family).alias("family"), given.alias("params")))
+    return materialize(functools.reduce(DataFrame.unionByName, chosen))
 
 
-def fit_stage_one(prepared: dict, candidate: Candidate, shared: dict) -> dict:
-    """Fit and cross-fit stage one, and sum the moments of stage two's rows with the out-of-fold factors.
+def fit_stage_one(activity: dict, families: dict[str, dict | None], settings: ForecastSettings = ForecastSettings()) -> dict:
+    """Fit and cross-fit stage one with every family of ``families``.
 
     Each run of target dates is predicted by a fit on strictly earlier
     targets. A panel with fewer than MIN_CROSSFIT_ROWS of these has no
     prediction for that run.
     """
-    rows = shared["rows"]
-    coef = materialize(linear.fit_linear(shared["moments"], candidate.stage1, candidate.stage1_params, shared["fits"]))
-    oof = None
-    for k, (start, end) in enumerate(shared["runs"], 1):
+    rows = _complete_targets(activity["stage1"]).withColumn("lane", F.lit(""))
+    bridge_start = activity["fit_end"] - dt.timedelta(days=settings.bridge_days - 1)
+    # At most one row for each day of the calendar.
+    runs = crossfit_runs([r[0] for r in rows.select("target_date").distinct().collect()])
+    if not runs:
+        raise ValueError("the panel is too short to cross-fit stage one")
+    ends = {"final": None, "bridge": bridge_start - dt.timedelta(days=1)}
+    ends |= {f"cf{k}": start - dt.timedelta(days=1) for k, (start, _) in enumerate(runs, 1)}
+    designs = materialize(learners.pack(rows, ["anchor_date"]))
+    chosen = choose_settings(designs, families, ends["bridge"])
+    models = materialize(learners.fit(designs, chosen, ends, settings.trees, settings.seed))
+    oof = []
+    for k, (start, end) in enumerate(runs, 1):
         earlier = rows.where(F.col("target_date") < lit_date(start)).groupBy("panel_id").count()
         able = earlier.where(F.col("count") >= MIN_CROSSFIT_ROWS).select("panel_id")
         run = rows.where(F.col("target_date").between(lit_date(start), lit_date(end))).join(able, "panel_id", "left_semi")
-        part = linear.predict(run, coef, f"cf{k}", "oof")
-        oof = part if oof is None else oof.unionByName(part)
+        run = run.select("panel_id", "lane", "anchor_date", "horizon", "target_date", "features")
+        oof.append(learners.predict(run, models.where(F.col("fit") == f"cf{k}"), "oof"))
+    oof = functools.reduce(DataFrame.unionByName, oof).drop("lane").withColumnRenamed("family", "stage1")
+    return {"models": models, "oof": materialize(oof), "designs": designs, "settings": chosen, "bridge_start": bridge_start}
+
+
+def fit_stage_two(prepared: dict, first: dict, families: dict[str, dict | None], factor_decay: float, count_decay: float,
+                  settings: ForecastSettings = ForecastSettings()) -> dict:
+    """Fit stage two with every family on the factors of every stage-one family, and calibrate on the bridge window."""
     keys = ["panel_id", "anchor_date", "horizon"]
-    s2 = prepared["stage2"].join(oof.select(*keys, "oof"), keys, "inner")
-    s2 = _complete_targets(_augment(s2, prepared["recon"], "oof")).where(F.col("features").isNotNull())
-    moments = materialize(linear.partial_moments(s2, _blocks(shared["cutoffs"])))
-    return {"coef": coef, "oof": oof, "stage2_rows": s2, "stage2_moments": moments}
+    rows = prepared["stage2"].join(first["oof"].select(*keys, F.col("stage1").alias("lane"), "oof"), keys)
+    rows = _complete_targets(_augment(rows, prepared["recon"], "oof")).where(F.col("features").isNotNull())
+    designs = materialize(learners.pack(rows, ["anchor_date"]))
+    ends = {"final": None, "bridge": first["bridge_start"] - dt.timedelta(days=1)}
+    chosen = choose_settings(designs, families, ends["bridge"])
+    models = materialize(learners.fit(designs, chosen, ends, settings.trees, settings.seed))
+    fit = {
+        "prepared": prepared, "mode": prepared["mode"], "factor_decay": factor_decay, "count_decay": count_decay, "oof": first["oof"],
+        "stage1_models": first["models"], "stage2_models": models, "stage1_designs": first["designs"], "stage2_designs": designs,
+        "stage1_settings": first["settings"], "stage2_settings": chosen,
+    }
+    return fit | _calibrate(fit, first["bridge_start"], settings)
 
 
-def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings: ForecastSettings = ForecastSettings(),
-                  shared: dict | None = None, first: dict | None = None):
-    """Fit both stages, cross-fit stage one, and calibrate on the bridge window.
+def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings: ForecastSettings = ForecastSettings()) -> dict:
+    """Fit one candidate: tune and fit both stages, cross-fit stage one, and calibrate on the bridge window."""
+    first = fit_stage_one(prepared, {candidate.stage1: candidate.stage1_params}, settings)
+    return fit_stage_two(prepared, first, {candidate.stage2: candidate.stage2_params}, candidate.factor_decay, candidate.count_decay, settings)
 
-    ``shared`` (from ``stage_one_moments``) and ``first`` (from
-    ``fit_stage_one``) spare candidates that agree on them the same work.
-    """
-    shared = shared or stage_one_moments(prepared, settings)
-    first = first or fit_stage_one(prepared, candidate, shared)
-    fits = {name: shared["fits"][name] for name in ("final", "bridge")}
-    c2 = materialize(linear.fit_linear(first["stage2_moments"], candidate.stage2, candidate.stage2_params, fits))
-    fit = {"prepared": prepared, "candidate": candidate, "stage1_coef": first["coef"], "stage2_coef": c2, "oof": first["oof"],
-           "stage1_rows": shared["rows"], "stage2_rows": first["stage2_rows"]}
-    fit.update(_calibrate(fit, shared["bridge_start"], settings))
-    return fit
+
+def only(fit: dict, stage1: str, stage2: str) -> dict:
+    """The part of a fit that belongs to one pair of families."""
+    one, two = F.col("stage1") == stage1, F.col("stage2") == stage2
+    return fit | {
+        "stage1_models": fit["stage1_models"].where(F.col("family") == stage1),
+        "stage2_models": fit["stage2_models"].where((F.col("lane") == stage1) & (F.col("family") == stage2)),
+        "factor_bias": fit["factor_bias"].where(one), "count_bias": fit["count_bias"].where(one & two),
+    }
 
 
 def _one_step_rows(prepared, state_key, start, end, settings):
@@ -275,21 +297,24 @@ def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_
                     decay_offset: int = 0):
     """Stage one, reconstruction, stage two and the count link, with decaying bias corrections.
 
-    The decays are the candidate's, or the rows' own where they have columns factor_decay and count_decay.
+    The decays are the fit's, or the rows' own where they have columns factor_decay and count_decay. Cells
+    carry the families of both stages.
     """
-    cand = fit["candidate"]
     own = [c for c in ("factor_decay", "count_decay") if c in stage1_rows.columns]
-    factor_decay, count_decay = [F.col(c) for c in own] or [F.lit(cand.factor_decay), F.lit(cand.count_decay)]
+    factor_decay, count_decay = [F.col(c) for c in own] or [F.lit(fit["factor_decay"]), F.lit(fit["count_decay"])]
     keys = ["panel_id", "anchor_date", "horizon", "target_date", *own]
-    f = linear.predict(stage1_rows, fit["stage1_coef"], which, "factors").select(*keys, "factors")
+    of = F.col("fit") == which
+    f = learners.predict(stage1_rows.select(*keys, F.lit("").alias("lane"), "features"), fit["stage1_models"].where(of), "factors")
+    f = f.drop("lane").withColumnRenamed("family", "stage1")
     if factor_bias is not None:
-        f = f.join(factor_bias, "panel_id").withColumn(
+        f = f.join(factor_bias, ["panel_id", "stage1"]).withColumn(
             "factors",
             F.zip_with("factors", "factor_bias", lambda a, b: a + b * F.pow(factor_decay, F.col("horizon") - 1 + decay_offset)),
         ).drop("factor_bias")
-    s2 = stage2_rows.join(f, keys)
-    s2 = _augment(s2, prepared["recon"], "factors")
-    z = linear.predict(s2, fit["stage2_coef"], which, "z")
+    s2 = _augment(stage2_rows.select(*keys, "features").join(f, keys), prepared["recon"], "factors")
+    z = learners.predict(s2.withColumnRenamed("stage1", "lane"), fit["stage2_models"].where(of), "z")
+    z = z.withColumnsRenamed({"lane": "stage1", "family": "stage2"})
+    keys += ["stage1", "stage2"]
     z = z.join(prepared["recon"], "panel_id")
     # Exposure: reconstructed posts per series, the "n" features in catalogue order.
     exposure = F.transform(
@@ -302,14 +327,14 @@ def _predict_counts(prepared, fit, stage1_rows, stage2_rows, which: str, factor_
     names = F.transform(F.filter(F.sequence(F.lit(0), F.size("r_mean") - 1), lambda i: F.col("r_measure")[i] == "n"), lambda i: F.col("r_series")[i])
     cells = z.select(*keys, "factors", F.arrays_zip(names.alias("series"), exposure.alias("exposure"), F.col("z").alias("z")).alias("c"))
     cells = cells.select(*keys, "factors", F.explode("c").alias("c")).select(*keys, "factors", "c.series", "c.exposure", "c.z")
-    if cand.mode == "rate":
+    if fit["mode"] == "rate":
         raw = F.col("exposure") * sigmoid(F.col("z"))
     else:
         e = F.greatest(F.expm1("z"), F.lit(0.0))
         raw = F.when(e > F.col("exposure"), F.col("exposure")).otherwise(e)
     cells = cells.withColumn("raw_count", raw)
     if count_bias is not None:
-        cells = cells.join(count_bias, ["panel_id", "series"], "left").withColumn(
+        cells = cells.join(count_bias, ["panel_id", "stage1", "stage2", "series"], "left").withColumn(
             "count",
             F.greatest(
                 F.expm1(F.log1p("raw_count") + F.coalesce("bias", F.lit(0.0)) * F.pow(count_decay, F.col("horizon") - 1 + decay_offset)),
@@ -331,21 +356,24 @@ def _calibrate(fit, bridge_start, settings):
     norm = sum(settings.bridge_decay**a for a in range(settings.bridge_days))
     w = F.pow(F.lit(settings.bridge_decay), age) / F.lit(norm)
     actual_f = _pack_targets(prepared["factor_scores"]).withColumnRenamed("date", "target_date")
-    fb = cells.select("panel_id", "target_date", "factors").distinct().join(actual_f, ["panel_id", "target_date"])
-    fb = fb.select("panel_id", w.alias("w"), F.zip_with("y", "factors", lambda a, p: a - p).alias("err"))
-    fb = fb.select("panel_id", "w", F.posexplode("err").alias("k", "e")).groupBy("panel_id", "k").agg(
+    fb = cells.select("panel_id", "stage1", "target_date", "factors").distinct().join(actual_f, ["panel_id", "target_date"])
+    fb = fb.select("panel_id", "stage1", w.alias("w"), F.zip_with("y", "factors", lambda a, p: a - p).alias("err"))
+    fb = fb.select("panel_id", "stage1", "w", F.posexplode("err").alias("k", "e")).groupBy("panel_id", "stage1", "k").agg(
         F.coalesce(F.sum(F.col("w") * F.col("e")), F.lit(0.0)).alias("b")
     )
-    factor_bias = fb.groupBy("panel_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "b"))), lambda s: s["b"]).alias("factor_bias"))
+    factor_bias = fb.groupBy("panel_id", "stage1").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "b"))), lambda s: s["b"]).alias("factor_bias"))
     return {"factor_bias": materialize(factor_bias), "bridge_cells": cells}
 
 
 def attach_count_bias(fit: dict, panel: DataFrame, settings: ForecastSettings = ForecastSettings()) -> dict:
     """Series count biases from the bridge forecasts (recency-weighted, shrunk to the level)."""
-    cells = fit["bridge_cells"].select("panel_id", "series", F.col("target_date").alias("date"), F.col("count").alias("p"))
+    cells = fit["bridge_cells"].select("panel_id", "stage1", "stage2", "series", F.col("target_date").alias("date"), F.col("count").alias("p"))
     cells = cells.join(panel.select("panel_id", "series", "date", F.col("fake_merged").alias("a")), ["panel_id", "series", "date"])
-    cal = eval_ops.bridge_calibration(cells, fit["prepared"]["fit_end"], settings.bridge_days, settings.bridge_decay, settings.shrink_days)
-    fit["count_bias"] = materialize(cal.select("panel_id", "series", "bias"))
+    # The calibration works by panel; a struct keeps the families apart.
+    keyed = cells.withColumn("panel_id", F.struct("panel_id", "stage1", "stage2"))
+    cal = eval_ops.bridge_calibration(keyed, fit["prepared"]["fit_end"], settings.bridge_days, settings.bridge_decay, settings.shrink_days)
+    cal = cal.select("panel_id.*", *[c for c in cal.columns if c != "panel_id"])
+    fit["count_bias"] = materialize(cal.select("panel_id", "stage1", "stage2", "series", "bias"))
     fit["calibration"] = cal
     return fit
 
@@ -392,7 +420,7 @@ def counterfactual(fit: dict, dates: StudyDates = StudyDates(), settings: Foreca
     ).select("panel_id", F.concat(F.lit("f"), (F.col("k") + 1).cast("string")).alias("unit"), "date", "x")
     factors2 = hist_f.unionByName(fc_f)
     hist_o = prepared["outcome"].where(F.col("date") <= lit_date(fit_end))
-    if fit["candidate"].mode == "rate":
+    if fit["mode"] == "rate":
         k = settings.rate_prior_weight
         rate = (F.col("count") + k * F.col("prior")) / (F.col("exposure") + k)
         fc_o = leg1.join(prepared["priors"], ["panel_id", "series"]).select(

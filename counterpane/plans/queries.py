@@ -689,12 +689,8 @@ def crossfit_stage1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def two_stage_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of both stages (final and bridge fits) with the calibrated biases."""
     _, fit = _fitted(spark, tables_dir)
-    c1 = fit["stage1_coef"].withColumn("stage", F.lit("stage1"))
-    c2 = fit["stage2_coef"].withColumn("stage", F.lit("stage2"))
-    coefs = c1.unionByName(c2).select(
-        "panel_id", "stage", "fit", F.posexplode(F.arrays_zip("intercepts", "weights")).alias("target", "c")
-    ).select("panel_id", "stage", "fit", "target", F.col("c.intercepts").alias("intercept"), F.col("c.weights").alias("weights"))
-    return coefs
+    stages = [learners.coefficients(fit[f"{s}_models"].where("fit IN ('final', 'bridge')")).withColumn("stage", F.lit(s)) for s in ("stage1", "stage2")]
+    return stages[0].unionByName(stages[1]).select("panel_id", "stage", "family", "fit", "target", "intercept", "weights")
 
 
 def horizon_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -730,43 +726,43 @@ def anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ search
+from counterpane.operators import learners
 from counterpane.operators import search as search_ops
 
-SEARCH_FAMILIES = ("ridge", "elasticnet")
-
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random-search scores of both stages' linear families on pre-bridge rows, best setting marked.
+    """Random-search scores of every model family in both stages, and the error of each best setting once refitted.
 
-    Stage one searches on the factor design; stage two on its design with
-    out-of-fold stage-one factors, as the forecaster trains it.
+    Settings are scored on target dates before the bridge window. Stage one searches on the factor design; stage two on its design with
+    out-of-fold stage-one factors, as the forecaster trains it. ``refit_mae`` is the error of the best setting on the
+    bridge window, after a refit on all earlier days.
     """
     _, fit = _fitted(spark, tables_dir)
-    bridge_start = DATES.fit_end - _dt.timedelta(days=fc_plan.ForecastSettings().bridge_days - 1)
+    last = DATES.fit_end - _dt.timedelta(days=fc_plan.ForecastSettings().bridge_days)
     out = None
     for stage in ("stage1", "stage2"):
-        rows = fit[f"{stage}_rows"].where(F.col("target_date") < F.lit(bridge_start.isoformat()).cast("date"))
-        rows = materialize(rows.select("panel_id", "target_date", "features", "targets"))
-        prepared = search_ops.prepare_search(rows)
-        for family in SEARCH_FAMILIES:
-            scores = search_ops.random_search(rows, family, prepared=prepared)["scores"].withColumn("stage", F.lit(stage))
-            out = scores if out is None else out.unionByName(scores)
-    return out.select("panel_id", "stage", "family", "setting", "params", "splits", "split_mae", "mean_mae", "rank", "chosen")
+        designs = fit[f"{stage}_designs"]
+        scores = materialize(search_ops.random_search(designs, last=last))
+        models = learners.fit(designs, scores.where("chosen"), {"before": last})
+        errors = learners.errors(designs, models, last)
+        scores = scores.join(errors, ["panel_id", "lane", "family"]).withColumn("refit_mae", F.when(F.col("chosen"), F.col("mae")))
+        scores = scores.withColumn("splits", F.size("split_mae")).withColumn("stage", F.lit(stage))
+        out = scores if out is None else out.unionByName(scores)
+    return out.select("panel_id", "stage", "family", "setting", "params", "splits", "split_mae", "mean_mae", "rank", "chosen", "refit_mae")
 
 
 # ------------------------------------------------------------------- trees
-from counterpane.operators import trees as tree_ops
-
-
 def tree_ensemble_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature importances of 100-tree forests per factor target on the unscaled stage-one design.
+    """Share of every feature in what 100 extremely randomised trees explain of all factors, on the unscaled stage-one design.
 
-    The forests train on every stage-one design row with complete targets
-    up to the fit end, one forest per panel and target.
+    Each panel's trees grow on every stage-one design row with complete targets up to the fit end, with the
+    first drawn setting of the trees' search space.
     """
     _, prep = _prepared(spark, tables_dir)
-    rows = materialize(fc_plan._complete_targets(prep["stage1"]).select("panel_id", "features", "targets"))
-    return tree_ops.importances(tree_ops.fit_tree_ensemble(rows))
+    designs = materialize(learners.pack(fc_plan._complete_targets(prep["stage1"]).withColumn("lane", F.lit("")), ["anchor_date"]))
+    setting = {"trees": search_ops.draw_settings("trees")[0]}
+    models = materialize(learners.fit(designs, fc_plan.choose_settings(designs, setting, DATES.fit_end), {"final": None}))
+    return learners.importances(models).select("panel_id", "feature", "importance", F.lit(learners.TREES).alias("trees"))
 
 
 # ---------------------------------------------------------------- backtest

@@ -184,4 +184,5 @@ class ForecastSettings:
     shrink_days: float = 15.0
     block_length: int = 14
     draws: int = 1000
+    trees: int = 100
     seed: int = 42
