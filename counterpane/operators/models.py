@@ -15,11 +15,12 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterpane.functions.columns import lit_date
+from counterpane.operators import neighbours
 
 INTERCEPT = "(intercept)"
 
@@ -194,24 +195,30 @@ def predict_linear(z: DataFrame, coefficients: DataFrame) -> DataFrame:
 def knn_regress(z_train: DataFrame, y_train: DataFrame, z_query: DataFrame, k: int) -> DataFrame:
     """Mean target of the ``k`` nearest training rows by Euclidean distance.
 
-    Rows are packed into feature-ordered arrays (one array per row, sized by
-    the feature count), queries meet the training rows of their own panel
-    in an equi-join, and a per-query ``row_number`` keeps the ``k`` closest,
-    breaking ties by the earlier training date.
+    Rows are packed into feature-ordered arrays. A panel's rows, which the
+    calendar bounds, meet in one task that leaves out most pairs by their distances to a
+    few pivots. Ties go to the earlier training date.
     """
 
-    def pack(df, name):
+    def pack(df):
         return df.groupBy("panel_id", "date").agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("feature", "z"))), lambda s: s["z"]).alias(name)
+            F.transform(F.sort_array(F.collect_list(F.struct("feature", "z"))), lambda s: s["z"]).alias("z")
         )
 
-    train = pack(z_train, "tv").withColumnRenamed("date", "train_date")
-    query = pack(z_query, "qv")
-    pairs = query.join(train, "panel_id")
-    sq = F.aggregate(F.zip_with("qv", "tv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
-    dist = pairs.select("panel_id", "date", "train_date", F.sqrt(sq).alias("distance"))
-    w = Window.partitionBy("panel_id", "date").orderBy("distance", "train_date")
-    nearest = dist.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    def search(train: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
+        if not len(train) or not len(query):
+            return pd.DataFrame(columns=["panel_id", "date", "train_date"])
+        train = train.sort_values("date")
+        found, _ = neighbours.nearest(np.vstack(train["z"].to_numpy()), np.vstack(query["z"].to_numpy()), k)
+        each = found.shape[1]
+        return pd.DataFrame({
+            "panel_id": np.repeat(query["panel_id"].to_numpy(), each), "date": np.repeat(query["date"].to_numpy(), each),
+            "train_date": train["date"].to_numpy()[found.ravel()],
+        })
+
+    nearest = pack(z_train).groupBy("panel_id").cogroup(pack(z_query).groupBy("panel_id")).applyInPandas(
+        search, "panel_id long, date date, train_date date"
+    )
     ys = y_train.withColumnRenamed("date", "train_date")
     joined = nearest.join(ys, ["panel_id", "train_date"])
     return joined.groupBy("panel_id", "date", "target_series").agg(
