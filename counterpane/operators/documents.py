@@ -22,6 +22,11 @@ US_LOCATION_PATTERN = r"(^|;)[1-5]#[^#;]*#US(#|;|$)"
 OFFSET_PATTERN = r",\d+"
 
 
+def row_hash(columns: list[str]) -> Column:
+    """A hash of the columns that also tells nulls from values."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def _strip_offsets(c: Column) -> Column:
     return F.regexp_replace(F.coalesce(c, F.lit("")), OFFSET_PATTERN, "")
 
@@ -31,34 +36,21 @@ def normalize_documents(
     dates: StudyDates = StudyDates(),
     rules: DocumentRules = DocumentRules(),
     keep_partition: bool = False,
+    keep_delivery: bool = False,
 ) -> DataFrame:
     """Scan the load-day window and normalise each delivered document once.
 
     Keeps web news (collection 1) and, unless ``include_translated``,
     untranslated rows. A record id delivered several times yields one row,
-    the earliest delivery by ``(date_added, partition_date)``.
+    the earliest delivery by ``(date_added, partition_date)``; ties are settled by a hash of the row, which
+    ``keep_delivery`` returns with both in column ``delivery``.
     """
     docs = scan_partitions(raw, dates.feed_start, dates.feed_end).where(F.col("source_collection") == 1)
     if not rules.include_translated:
         docs = docs.where(F.coalesce(F.col("translation_info"), F.lit("")) == "")
-    first = (
-        docs.groupBy("gkg_record_id")
-        .agg(
-            F.min(
-                F.struct(
-                    "date_added",
-                    "partition_date",
-                    "source_name",
-                    "v2_tone",
-                    "v2_themes",
-                    "v2_persons",
-                    "v2_organizations",
-                    "v2_locations",
-                )
-            ).alias("d")
-        )
-        .select("gkg_record_id", "d.*")
-    )
+    content = ["source_name", "v2_tone", "v2_themes", "v2_persons", "v2_organizations", "v2_locations"]
+    order = ["date_added", "partition_date", row_hash(content).alias("tie")]
+    first = docs.groupBy("gkg_record_id").agg(F.min(F.struct(*order, *content)).alias("d")).select("gkg_record_id", "d.*")
     cols = [
         "gkg_record_id",
         F.col("partition_date").alias("date"),
@@ -73,6 +65,8 @@ def normalize_documents(
     ]
     if keep_partition:
         cols.append("partition_date")
+    if keep_delivery:
+        cols.append(F.struct("date_added", "partition_date", "tie").alias("delivery"))
     return first.select(*cols)
 
 

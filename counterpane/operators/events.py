@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterpane.functions.columns import safe_div
-from counterpane.operators.documents import fill_calendar
+from counterpane.operators.documents import fill_calendar, row_hash
 from counterpane.settings import EventRules, StudyDates
 from counterpane.sources.tables import scan_partitions
 
@@ -26,38 +26,24 @@ def normalize_events(
     dates: StudyDates = StudyDates(),
     rules: EventRules = EventRules(),
     keep_partition: bool = False,
+    keep_delivery: bool = False,
 ) -> DataFrame:
     """Keep US events loaded and dated inside the window, once per event id.
 
     Both the load day and the event day must fall in the window; the event
     day bound is compared on the raw integer so the predicate reaches the
-    parquet reader. A repeated delivery keeps its earliest load.
+    parquet reader. A repeated delivery keeps its earliest load; ties are settled by a hash of the row, which
+    ``keep_delivery`` returns with the load day in column ``delivery``.
     """
     rows = scan_partitions(raw, dates.feed_start, dates.feed_end).where(
         (F.col("sql_date") >= _yyyymmdd(dates.feed_start))
         & (F.col("sql_date") <= _yyyymmdd(dates.feed_end))
         & (F.col("action_geo_country_code") == rules.country)
     )
-    first = (
-        rows.groupBy("global_event_id")
-        .agg(
-            F.min(
-                F.struct(
-                    "partition_date",
-                    "sql_date",
-                    "event_root_code",
-                    "quad_class",
-                    "is_root_event",
-                    "num_mentions",
-                    "num_sources",
-                    "num_articles",
-                    "goldstein_scale",
-                    "avg_tone",
-                )
-            ).alias("e")
-        )
-        .select("global_event_id", "e.*")
-    )
+    content = ["sql_date", "event_root_code", "quad_class", "is_root_event", "num_mentions", "num_sources", "num_articles",
+               "goldstein_scale", "avg_tone"]
+    order = ["partition_date", row_hash(content).alias("tie")]
+    first = rows.groupBy("global_event_id").agg(F.min(F.struct(*order, *content)).alias("e")).select("global_event_id", "e.*")
     cols = [
         "global_event_id",
         F.try_to_timestamp(F.col("sql_date").cast("string"), F.lit("yyyyMMdd")).cast("date").alias("date"),
@@ -70,6 +56,8 @@ def normalize_events(
     ]
     if keep_partition:
         cols.append("partition_date")
+    if keep_delivery:
+        cols.append(F.struct("partition_date", "tie").alias("delivery"))
     return first.select(*cols)
 
 

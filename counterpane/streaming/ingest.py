@@ -1,11 +1,11 @@
 """Stream load-day partitions of the raw feeds into normalised, de-duplicated tables.
 
-Each micro-batch is normalised with the same operator as the batch query,
-then anti-joined on the record id against the ids already in the target
-table before it is appended. The streaming checkpoint records which
-files were consumed, so a restart resumes where it stopped; the anti-join
-makes a replayed micro-batch (written but not yet committed when the
-process died) add nothing. Rows are appended partitioned by the day they
+Each micro-batch is normalised with the same operator as the batch query and
+compared with what the target table holds. Of all deliveries of a record the earliest counts, in whatever
+order they arrive: a later one adds nothing, and an earlier one is appended while the row it
+replaces is noted in a side table that readers leave out. The streaming checkpoint records which
+files were consumed, so a restart resumes where it stopped, and a replayed micro-batch (written but not yet
+committed when the process died) changes nothing. Rows are appended partitioned by the day they
 are credited to.
 """
 
@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpane.functions.sizing import grouped_for
+from counterpane.functions.sizing import grouped_for, materialize
 from counterpane.operators.documents import normalize_documents
 from counterpane.operators.events import normalize_events
 from counterpane.settings import DocumentRules, EventRules, StudyDates
@@ -31,16 +31,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def replaced_path(table_path: str) -> str:
+    """The side table of deliveries that an earlier one has replaced."""
+    return table_path.rstrip("/") + "_replaced"
+
+
 def append_new(batch: DataFrame, table_path: str, key: str, partition: str) -> None:
-    """Append the rows of ``batch`` whose key the table does not hold yet."""
+    """Append the rows of ``batch`` that are new, or that were delivered earlier than the table's row with the same key.
+
+    ``batch`` holds a key once, and its column ``delivery`` orders deliveries.
+    """
     spark = batch.sparkSession
     new = batch
     if table_exists(spark, table_path):
-        seen = spark.read.parquet(table_path).select(key)
-        new = batch.join(seen, key, "left_anti")
+        held = spark.read.parquet(table_path).join(batch.select(key), key, "left_semi")
+        held = held.groupBy(key).agg(F.min("delivery").alias("_held"))
+        new = materialize(batch.join(held, key, "left").where(F.col("_held").isNull() | (F.col("delivery") < F.col("_held"))))
+        # Noted first: if the append then fails, the replayed batch finds the same rows to replace.
+        replaced = new.where("_held IS NOT NULL").select(key, F.col("_held").alias("delivery"))
+        replaced.write.mode("append").parquet(replaced_path(table_path))
+        new = new.drop("_held")
     grouped_for(new, partition).write.mode("append").partitionBy(partition).parquet(table_path)
 
 
+def read_store(spark: SparkSession, table_path: str, key: str) -> DataFrame:
+    """The table without replaced deliveries: one row per key."""
+    table = spark.read.parquet(table_path)
+    if not table_exists(spark, replaced_path(table_path)):
+        return table
+    return table.join(spark.read.parquet(replaced_path(table_path)), [key, "delivery"], "left_anti")
+
+
 def _run(stream: DataFrame, process, checkpoint: str, max_files: int | None):
     query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True).start()
@@ -71,7 +92,7 @@ def ingest_documents(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_new(normalize_documents(batch, dates, rules), table_path, "gkg_record_id", "date")
+        append_new(normalize_documents(batch, dates, rules, keep_delivery=True), table_path, "gkg_record_id", "date")
 
     return _run(stream, process, checkpoint, max_files_per_trigger)
 
@@ -98,14 +119,14 @@ def ingest_events(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_new(normalize_events(batch, dates, rules), table_path, "global_event_id", "date")
+        append_new(normalize_events(batch, dates, rules, keep_delivery=True), table_path, "global_event_id", "date")
 
     return _run(stream, process, checkpoint, max_files_per_trigger)
 
 
 def read_ingested(spark: SparkSession, table_path: str, columns) -> DataFrame:
-    """The ingested table with its columns in declared order."""
-    return spark.read.parquet(table_path).select(*columns)
+    """The ingested table with its columns in declared order, the key first."""
+    return read_store(spark, table_path, columns[0]).select(*columns)
 
 
 def stream_paths(root: str) -> dict:

@@ -18,7 +18,7 @@ from counterpane.operators import documents as D
 from counterpane.operators import events as E
 from counterpane.operators import groups as G
 from counterpane.settings import DocumentRules, EventRules, StudyDates
-from counterpane.streaming.ingest import table_exists
+from counterpane.streaming.ingest import read_store, table_exists
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -31,8 +31,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def _touched_days(store: DataFrame, days: DataFrame) -> DataFrame:
-    return store.join(F.broadcast(days), "date", "left_semi")
+def _touched(spark: SparkSession, store_path: str, load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """All days that the records of a load stand on, or stood on before an earlier delivery came; and the store's rows of these days."""
+    stored = spark.read.parquet(store_path).join(load.select(key), key, "left_semi").select("date")
+    days = materialize(load.select("date").unionByName(stored).distinct())  # bounded by the calendar
+    return days, read_store(spark, store_path, key).join(F.broadcast(days), "date", "left_semi")
 
 
 def initialise_daily_table(daily_filled: DataFrame, path: str) -> None:
@@ -51,11 +54,10 @@ def merge_document_days(
     """Recompute the daily document metrics of the days in ``load`` and merge them by date.
 
     ``store_path`` is the normalised document table (one row per record
-    id, partitioned by date); the touched days are re-aggregated from it.
+    id, partitioned by date), to which the load was already appended; the touched days are re-aggregated from it.
     The day set of a load is bounded by the calendar.
     """
-    days = materialize(D.normalize_documents(load, dates, rules).select("date").distinct())
-    docs = _touched_days(spark.read.parquet(store_path), days)
+    days, docs = _touched(spark, store_path, D.normalize_documents(load, dates, rules), "gkg_record_id")
     tagged = D.us_context(D.tag_documents(docs, rules))
     daily = D.daily_document_aggregates(tagged, rules)
     filled = days.join(daily, "date", "left").select(
@@ -78,8 +80,7 @@ def merge_event_days(
     rules: EventRules = EventRules(),
 ) -> None:
     """Recompute the daily event metrics of every event day the load touches and merge them."""
-    days = materialize(E.normalize_events(load, dates, rules).select("date").distinct())
-    events = _touched_days(spark.read.parquet(store_path), days)
+    days, events = _touched(spark, store_path, E.normalize_events(load, dates, rules), "global_event_id")
     daily = E.daily_event_aggregates(events, rules)
     filled = days.join(daily, "date", "left").select(
         "date",
