@@ -109,11 +109,15 @@ def donor_correlations(panel: DataFrame, dates: StudyDates = StudyDates(), start
     )
 
 
+def base_mean(dates: StudyDates = StudyDates()) -> Column:
+    """Mean outcome of a cell's series over the base window."""
+    in_base = (F.col("date") >= lit_date(dates.index_base_start)) & (F.col("date") <= lit_date(dates.fit_end))
+    return F.avg(F.when(in_base, F.col("fake_merged"))).over(Window.partitionBy("panel_id", "series"))
+
+
 def index_to_mean(panel: DataFrame, dates: StudyDates = StudyDates()) -> DataFrame:
     """Each cell's outcome as a percentage of its series' base-window mean."""
-    w = Window.partitionBy("panel_id", "series")
-    in_base = (F.col("date") >= lit_date(dates.index_base_start)) & (F.col("date") <= lit_date(dates.fit_end))
-    base = F.avg(F.when(in_base, F.col("fake_merged"))).over(w)
+    base = base_mean(dates)
     return panel.select(
         "panel_id",
         "series",

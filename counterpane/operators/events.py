@@ -8,11 +8,14 @@ conditional sums, not the grouping key.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterpane.functions.columns import safe_div
-from counterpane.operators.documents import fill_calendar, row_hash
+from counterpane.functions.columns import date_spine, lit_date, safe_div
+from counterpane.operators.documents import fill_calendar
 from counterpane.settings import EventRules, StudyDates
 from counterpane.sources.tables import scan_partitions
 
@@ -32,18 +35,17 @@ def normalize_events(
 
     Both the load day and the event day must fall in the window; the event
     day bound is compared on the raw integer so the predicate reaches the
-    parquet reader. A repeated delivery keeps its earliest load; ties are settled by a hash of the row, which
-    ``keep_delivery`` returns with the load day in column ``delivery``.
+    parquet reader. A repeated delivery keeps its earliest load, then the lowest
+    values in column order; ``keep_delivery`` returns what was compared in column ``delivery``.
     """
     rows = scan_partitions(raw, dates.feed_start, dates.feed_end).where(
         (F.col("sql_date") >= _yyyymmdd(dates.feed_start))
         & (F.col("sql_date") <= _yyyymmdd(dates.feed_end))
         & (F.col("action_geo_country_code") == rules.country)
     )
-    content = ["sql_date", "event_root_code", "quad_class", "is_root_event", "num_mentions", "num_sources", "num_articles",
-               "goldstein_scale", "avg_tone"]
-    order = ["partition_date", row_hash(content).alias("tie")]
-    first = rows.groupBy("global_event_id").agg(F.min(F.struct(*order, *content)).alias("e")).select("global_event_id", "e.*")
+    order = ["partition_date", "sql_date", "event_code", "event_root_code", "quad_class", "is_root_event", "num_mentions", "num_sources",
+             "num_articles", "goldstein_scale", "avg_tone"]
+    first = rows.groupBy("global_event_id").agg(F.min(F.struct(*order)).alias("delivery")).select("global_event_id", "delivery", "delivery.*")
     cols = [
         "global_event_id",
         F.try_to_timestamp(F.col("sql_date").cast("string"), F.lit("yyyyMMdd")).cast("date").alias("date"),
@@ -57,7 +59,7 @@ def normalize_events(
     if keep_partition:
         cols.append("partition_date")
     if keep_delivery:
-        cols.append(F.struct("partition_date", "tie").alias("delivery"))
+        cols.append("delivery")
     return first.select(*cols)
 
 
@@ -141,6 +143,28 @@ def event_daily_metrics(daily_table: DataFrame) -> DataFrame:
     return daily_table.select(*EVENT_DAILY_COLUMNS)
 
 
+def event_metric_vintages(raw: DataFrame, vintages: list[dt.date], dates: StudyDates = StudyDates(), rules: EventRules = EventRules()) -> DataFrame:
+    """Daily event metrics as they were known on each vintage day, beside their final values.
+
+    An event counts for a vintage once its first delivery was loaded. All vintages are
+    aggregated in one pass: each event is credited to every vintage that knew it. One row per vintage, date up to the vintage, and metric.
+    """
+    events = normalize_events(raw, dates, rules, keep_partition=True)
+    knew = F.filter(F.array(*map(lit_date, vintages)), lambda v: (v >= F.col("partition_date")) & (v >= F.col("date")))
+    events = events.withColumn("vintage", F.explode(F.concat(knew, F.array(F.lit(None).cast("date")))))  # null: final
+    daily = daily_event_aggregates(events.withColumn("date", F.struct("vintage", "date")), rules)
+    metrics = EVENT_DAILY_COLUMNS[1:]
+    daily = daily.select("date.*", F.struct(*[F.col(c).cast("double").alias(c) for c in metrics]).alias("m"))
+    known, final = daily.withColumnRenamed("m", "known"), daily.where("vintage IS NULL").select("date", F.col("m").alias("final"))
+    days = reduce(DataFrame.unionByName, [
+        date_spine(raw.sparkSession, dates.feed_start, v).select(lit_date(v).alias("vintage"), "date") for v in vintages
+    ])
+    both = days.join(known, ["vintage", "date"], "left").join(final, "date", "left")
+    empty = {c: F.lit(0.0 if c in EVENT_ZERO_ON_EMPTY_DAY else None).cast("double") for c in metrics}
+    cells = [F.struct(F.lit(c).alias("metric"), *[F.coalesce(f"{x}.{c}", empty[c]).alias(x) for x in ("known", "final")]) for c in metrics]
+    return both.select("vintage", "date", F.explode(F.array(*cells)).alias("c")).select("vintage", "date", "c.*")
+
+
 def event_category_daily(daily_table: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """Long table: one row per day and root-code category."""
     entries = [

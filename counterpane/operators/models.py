@@ -205,10 +205,10 @@ def knn_regress(z_train: DataFrame, y_train: DataFrame, z_query: DataFrame, k: i
             F.transform(F.sort_array(F.collect_list(F.struct("feature", "z"))), lambda s: s["z"]).alias("z")
         )
 
-    def search(train: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        train, query = rows[rows["train"]].sort_values("date"), rows[~rows["train"]]
         if not len(train) or not len(query):
             return pd.DataFrame(columns=["panel_id", "date", "train_date"])
-        train = train.sort_values("date")
         found, _ = neighbours.nearest(np.vstack(train["z"].to_numpy()), np.vstack(query["z"].to_numpy()), k)
         each = found.shape[1]
         return pd.DataFrame({
@@ -216,9 +216,8 @@ def knn_regress(z_train: DataFrame, y_train: DataFrame, z_query: DataFrame, k: i
             "train_date": train["date"].to_numpy()[found.ravel()],
         })
 
-    nearest = pack(z_train).groupBy("panel_id").cogroup(pack(z_query).groupBy("panel_id")).applyInPandas(
-        search, "panel_id long, date date, train_date date"
-    )
+    rows = pack(z_train).withColumn("train", F.lit(True)).unionByName(pack(z_query).withColumn("train", F.lit(False)))
+    nearest = rows.groupBy("panel_id").applyInPandas(search, "panel_id long, date date, train_date date")
     ys = y_train.withColumnRenamed("date", "train_date")
     joined = nearest.join(ys, ["panel_id", "train_date"])
     return joined.groupBy("panel_id", "date", "target_series").agg(

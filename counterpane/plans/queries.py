@@ -113,6 +113,12 @@ def event_family_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_ops.event_family_daily(_event_daily_table(spark, tables_dir), EVENT_RULES)
 
 
+def event_metric_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily event metrics as known at each forecast fit end, beside their final values."""
+    ends = sorted({*[start - _dt.timedelta(days=1) for start, _ in FOLDS.values()], DATES.fit_end})
+    return event_ops.event_metric_vintages(read_table(spark, tables_dir, "news_events"), ends, DATES, EVENT_RULES)
+
+
 def event_daily_covariates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 53-metric daily event table."""
     return _event_daily_table(spark, tables_dir)
@@ -127,6 +133,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------- group aggregates
 from counterpane.functions.sizing import grouped_for, materialize, work_dir
 from counterpane.operators import diagnostics as diag
+from counterpane.operators import synthetic
 from counterpane.operators import groups as group_ops
 from counterpane.operators import panel as panel_ops
 
@@ -301,6 +308,14 @@ def donor_average_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.donor_average_path(diag.index_to_mean(_panel(spark, tables_dir), DATES))
 
 
+def synthetic_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suspended series beside the mix of untreated series that tracked it before treatment; writes the mix."""
+    panel = _panel_cached(spark, tables_dir)
+    path = work_dir(spark, "donor_weights")
+    synthetic.donor_weights(diag.index_to_mean(panel, DATES), DATES).write.parquet(path)
+    return synthetic.synthetic_control(panel, spark.read.parquet(path), DATES)
+
+
 def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag 1, 7, 14 and 28 autocorrelation of every rollup member before treatment."""
     return diag.autocorrelation(_rollup(spark, tables_dir), DATES)
