@@ -273,7 +273,9 @@ def fit_stage_two(prepared: dict, first: dict, families: dict[str, dict | None],
 def fit_two_stage(prepared: dict, candidate: Candidate = Candidate(), settings: ForecastSettings = ForecastSettings()) -> dict:
     """Fit one candidate: tune and fit both stages, cross-fit stage one, and calibrate on the bridge window."""
     first = fit_stage_one(prepared, {candidate.stage1: candidate.stage1_params}, settings)
-    return fit_stage_two(prepared, first, {candidate.stage2: candidate.stage2_params}, candidate.factor_decay, candidate.count_decay, settings)
+    families = {candidate.stage2: candidate.stage2_params}
+    fit = fit_stage_two(prepared, first, families, candidate.factor_decay, candidate.count_decay, settings)
+    return fit | {"candidate": candidate}
 
 
 def only(fit: dict, stage1: str, stage2: str) -> dict:
