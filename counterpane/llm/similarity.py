@@ -20,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterpane.llm.tables import components, small_side, stored
+from counterpane.llm.tables import components, release, small_side, stored
 from counterpane.llm.text import mix, shingles, slices, utf8, words
 
 CELLS = 1 << 20  # counters that estimate how common a shingle is
 BLOCK = 1 << 12  # counters in one row while they are summed
 SKETCH_BITS = 256
 FRAGMENTS = 8
+HUB_PARTNERS = 2000  # sets that are compared with one hub in one task
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -113,20 +114,78 @@ def _first_fragments(docs: DataFrame, size: int, percent: int, common: np.ndarra
     return docs.select("text").mapInArrow(run, "set_id long, shingle long")
 
 
-def _fragments(docs: DataFrame, size: int) -> DataFrame:
-    """Sets of ``docs`` (set_id, text), cut by ranges of the shingle hash: set_id, fragment, shingles."""
+def _fragment_of(common: np.ndarray) -> np.ndarray:
+    """The fragment of the global order, rare shingles first, that each of CELLS hash ranges falls in."""
+    order = np.argsort(common, kind="stable")
+    weight = np.cumsum(np.exp2(common[order] / 4))
+    out = np.empty(CELLS, np.int64)
+    out[order] = np.minimum(weight * FRAGMENTS / weight[-1], FRAGMENTS - 1)
+    return out
+
+
+def _fragments(dealt: DataFrame, size: int, common: np.ndarray) -> DataFrame:
+    """Sets of ``dealt`` (set_id, hub, turn, text), cut by the global order: set_id, hub, turn, fragment, shingles."""
+    fragment_of = _fragment_of(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = np.arange(1, FRAGMENTS).astype(np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
         for batch in slices(batches):
-            parts = [p.view(np.int64) for x in _sets(batch, size) for p in np.split(x, np.searchsorted(x, cuts))]
-            ids = np.repeat(batch.column("set_id").to_numpy(), FRAGMENTS)
-            fragment = np.tile(np.arange(FRAGMENTS, dtype=np.int32), batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(fragment), pa.array(parts, pa.list_(pa.int64()))], ["set_id", "fragment", "shingles"]
+            sets = _sets(batch, size)
+            # A doc_id may stand in rows with other texts; only the text of the wanted set counts.
+            mine = np.array([_set_id(x) for x in sets], np.uint64).view(np.int64) == batch.column("set_id").to_numpy()
+            kept = np.flatnonzero(mine)
+            if not len(kept):
+                continue
+            n = np.array([len(sets[k]) for k in kept])
+            values = np.concatenate([sets[k] for k in kept])
+            place = np.repeat(np.arange(len(kept)) * FRAGMENTS, n) + fragment_of[(values >> np.uint64(44)).astype(np.int64)]
+            ends = np.cumsum(np.bincount(place, minlength=len(kept) * FRAGMENTS))
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values[np.argsort(place, kind="stable")].view(np.int64))
             )
+            rows = pa.array(np.repeat(kept, FRAGMENTS))
+            names = ["set_id", "hub", "turn"]
+            fragment = pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(kept)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in names), fragment, lists], [*names, "fragment", "shingles"])
+
+    schema = "set_id long, hub long, turn int, fragment int, shingles array<long>"
+    return dealt.select("set_id", "hub", "turn", "text").mapInArrow(run, schema)
 
-    return docs.select("set_id", "text").mapInArrow(run, "set_id long, fragment int, shingles array<long>")
+
+def _overlaps(fragments: DataFrame) -> DataFrame:
+    """Compare each fragment with that of its hub: a, b, n and m (their sizes), shared.
+
+    The hub's fragment comes first in its group, so a task holds one hub and one batch of others.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.uint64)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 10_000):
+                batch = whole.slice(at, 10_000)
+                sets, hubs = batch.column("set_id").to_numpy(), batch.column("hub").to_numpy()
+                lists = batch.column("shingles")
+                n = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                values = lists.flatten().to_numpy().view(np.uint64)
+                leads = sets == hubs
+                group = np.cumsum(leads)  # 0 goes on with the hub held from the batch before
+                # 14 bits for the group and 50 of the hash: hubs are then in ascending order throughout
+                keys = np.repeat(group.astype(np.uint64) << np.uint64(50), n) | values >> np.uint64(14)
+                of_hub = np.repeat(leads, n)
+                known = np.concatenate([held >> np.uint64(14), keys[of_hub], [np.iinfo(np.uint64).max]])
+                hit = ~of_hub & (known[np.searchsorted(known, keys)] == keys)
+                ends = np.cumsum(n)
+                found = np.concatenate([[0], np.cumsum(hit)])
+                shared, m = found[ends] - found[ends - n], np.concatenate([[len(held)], n[leads]])[group]
+                if leads.any():
+                    last = np.flatnonzero(leads)[-1]
+                    held = values[ends[last] - n[last] : ends[last]].copy()
+                rest = ~leads
+                columns = [pa.array(c[rest]) for c in (sets, hubs, n, m, shared)]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n", "m", "shared"])
+
+    keys = ["hub", "turn", "fragment"]
+    dealt = fragments.repartition(*keys).sortWithinPartitions(*keys, F.col("set_id") != F.col("hub"))
+    return dealt.select("set_id", "hub", "shingles").mapInArrow(run, "a long, b long, n long, m long, shared long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -143,14 +202,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     common = shingle_commonness(docs, size)
     first = _first_fragments(docs, size, percent, common)
     shared = first.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    shared = stored(shared.where("low <> high").select("shingle"), "shared")
+    shared = stored(shared.where("low <> high").select("shingle", "low"), "shared")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
     )
     sets = stored(sets, "distinct")
-    members = stored(first.join(shared, "shingle").distinct().join(sets.drop("doc_id"), "set_id"), "members")
+    members = stored(first.join(shared, "shingle").distinct(), "members")
+    release(shared)
 
-    a, b = members.alias("a"), members.alias("b")
     flips = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     near = (
         (F.col("a.n") * 100 >= F.col("b.n") * percent)
@@ -160,28 +219,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ids = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
 
     # Every set meets the smallest set under each of its shingles, and keeps the partner it meets most often.
-    lowest = members.groupBy("shingle").agg(F.min_by(F.struct("set_id", "n", "sketch"), "set_id").alias("x")).select("shingle", "x.*")
-    met = a.join(lowest.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") != F.col("b.set_id")) & near)
-    met = met.groupBy(*ids).agg(F.count("*").alias("times"))
-    pairs = stored(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), "pairs")
+    met = members.where("set_id <> low").groupBy("set_id", "low").agg(F.count("*").alias("times"))
+    met = met.join(sets.alias("a"), "set_id").join(sets.alias("b"), F.col("low") == F.col("b.set_id")).where(near)
+    pairs = stored(met.groupBy(ids[0]).agg(F.max_by("low", F.struct("times", "low")).alias("b")), "pairs")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """Pairs that are similar: overlaps are counted in each fragment and summed. Only their own sets are read again."""
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
-        texts = docs.select("doc_id", "text").join(small_side(stored(needed, "needed")), "doc_id")
-        fragments = stored(_fragments(texts, size), "fragments")
-        left = pairs.join(fragments.withColumnRenamed("set_id", "a").withColumnRenamed("shingles", "x"), "a")
-        both = left.join(fragments.withColumnRenamed("set_id", "b").withColumnRenamed("shingles", "y"), ["b", "fragment"])
-        counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
-        sums = counted.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "m", "shared")])
-        return sums.where(F.col("shared") * 100 >= (F.col("n") + F.col("m") - F.col("shared")) * percent).select("a", "b")
+        """Pairs that are similar: overlaps are counted in each fragment and summed.
+
+        Each text travels to its partner b, the hub, once. Hubs with many partners are dealt in turns.
+        """
+        often = pairs.groupBy("b").agg(F.floor(F.count("*") / HUB_PARTNERS + 1).alias("turns"))
+        dealt = pairs.join(often, "b").select("a", "b", F.pmod(F.xxhash64("a"), "turns").cast("int").alias("turn"))
+        needed = dealt.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "turn")
+        needed = needed.unionByName(dealt.select(F.col("b").alias("set_id"), F.col("b").alias("hub"), "turn").distinct())
+        needed = stored(needed.join(sets.select("set_id", "doc_id"), "set_id"), "needed")
+        texts = docs.select("doc_id", "text").join(small_side(needed), "doc_id")
+        sums = _overlaps(_fragments(texts, size, common)).groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "m", "shared")])
+        similar = sums.where(F.col("shared") * 100 >= (F.col("n") + F.col("m") - F.col("shared")) * percent).select("a", "b")
+        similar = stored(similar, "similar")
+        release(needed, pairs)
+        return similar
 
     groups = components(links(pairs))
     for step in ("groups", "sets"):
-        open_ = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+        open_ = members.select("set_id", "shingle").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
         open_ = open_.withColumn("component", F.coalesce("component", "set_id"))
         split = open_.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-        open_ = stored(open_.join(split.select("shingle", "c"), "shingle"), "open")
+        open_ = open_.join(split.select("shingle", "c"), "shingle").join(sets.drop("doc_id"), "set_id")
+        open_ = stored(open_, "open")
         a, b = open_.alias("a"), open_.alias("b")
         apart = F.col("a.component") > F.col("b.component")
         if step == "groups":
@@ -190,9 +255,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             a, b = one.alias("a"), one.where("component = c").alias("b")
         pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & near).select(*ids).distinct()
         pairs = stored(pairs, "pairs")
+        release(open_)
         if pairs.isEmpty():
             continue
         groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links(pairs)))
+    release(members, sets)
 
     named = described.where("n_shingles > 0").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from counterpane.functions.sizing import work_dir
 
 # Largest row count of a side that may be sent to every executor.
 SMALL_ROWS = 50_000
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_written: dict[str, str] = {}  # folder names and paths of the tables that this process stored
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,11 +20,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps restart from these files when an executor is lost, and a table
     that two steps read is computed once. The folder stays until its owner clears
-    the checkpoint directory, because the returned DataFrame reads it lazily.
+    the checkpoint directory, because the returned DataFrame reads it lazily, or
+    until ``release`` drops it. Shuffle files of the write go as soon as it ends.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    _written[os.path.basename(path)] = path
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned in this process, once nothing reads them any more."""
+    for table in tables:
+        for name in {os.path.basename(os.path.dirname(f)) for f in table.inputFiles()}:
+            path = _written.pop(name, None)
+            if path:
+                spark = table.sparkSession
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(df: DataFrame) -> DataFrame:
@@ -75,8 +98,9 @@ def components(edges: DataFrame) -> DataFrame:
         large = large.where("u <> v")
         small = large.join(smallest(large), "u")
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
-        before = sums
+        before, old = sums, links
         links, sums = written(small.where("u <> v"))
+        release(old)
         if sums == before:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
