@@ -29,6 +29,9 @@ TOKENIZER = "byte_bpe_50k.json"
 # Hosts and paths that are judged by hand; the longest that fits wins.
 LISTED_URLS = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
+# Words for gambling, drug and adult offers. Pages that use them are the examples from which URL rules are mined.
+UNWANTED_TERMS = ["adult", "bets", "betting", "casino", "escort", "gambling", "pills", "poker", "porn", "viagra", "xxx"]
+
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -81,11 +84,9 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge every page's URL by listed rules and by rules mined from pages with labels."""
-    pages, labels = _read(spark, tables, "pages"), _read(spark, tables, "labels")
-    unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select("url", unwanted.alias("unwanted"))
-    return urls.judge_urls(pages, LISTED_URLS, urls.mine_rules(labelled))
+    """Judge every page's URL by listed rules and by rules mined from what the pages themselves speak of."""
+    pages = _read(spark, tables, "pages")
+    return urls.judge_urls(pages, LISTED_URLS, urls.mine_rules(urls.label_pages(pages, UNWANTED_TERMS)))
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

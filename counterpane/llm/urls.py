@@ -59,6 +59,17 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
     return rules.join(implied.select("rule_id").distinct(), "rule_id", "left_anti")
 
 
+def label_pages(pages: DataFrame, terms: list[str]) -> DataFrame:
+    """Label each page of ``pages`` (url, html) by its own visible text: url, unwanted.
+
+    A page is unwanted if one of ``terms`` stands in the text as a whole word, in any case. Markup,
+    scripts and styles don't count. Pages without html have a null label, from which nothing is mined.
+    """
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return pages.select("url", F.arrays_overlap(words, F.array(*[F.lit(t.lower()) for t in terms])).alias("unwanted"))
+
+
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct ``url`` values that hold all tokens of at least one rule.
 
