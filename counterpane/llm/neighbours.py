@@ -134,12 +134,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     ``vectors`` and ``queries`` have vec_id and embedding. A query never finds
     its own vec_id. Equal vectors share one node of the graph; ties go to the smaller vec_id. Vectors that
     are null, zero, of another length than most, or hold null or non-finite numbers take no part, nor do
-    null vec_ids. Returns query_id, rank from 1, vec_id and score, the product in double precision.
+    null vec_ids. A vec_id names one vector: repeated rows count once, and of different vectors the smallest
+    in array order counts. Returns query_id, rank from 1, vec_id and score, the product in double precision.
     """
     def valid(df: DataFrame) -> DataFrame:
         v = F.col("embedding").cast("array<double>")
         fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-        return df.select("vec_id", v.alias("vector")).where(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False)))
+        found = df.select("vec_id", v.alias("vector")).where(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False)))
+        return found.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     usable = valid(vectors)
     length = usable.agg(F.mode(F.size("vector"))).first()[0] or 0

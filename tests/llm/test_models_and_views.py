@@ -1,6 +1,7 @@
 """Vector search, severity grades, URL rules and dialogue views."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -98,6 +99,54 @@ def test_urls(spark):
     )
 
 
+def test_mined_rules_equal_brute_force(spark):
+    """Hosts and labels are made up for the test."""
+    draw = np.random.default_rng(5)
+    rows = []
+    for _ in range(300):
+        host, word, field = draw.choice(["red", "green", "blue"]), draw.choice(["shop", "blog"]), draw.choice(["", "?ad=1"])
+        bad = (host == "red" and word == "shop") or (field and host == "blue" and draw.random() < 0.9) or draw.random() < 0.02
+        rows.append((f"http://{host}/{word}{field}", bool(bad)))
+    bags = [({f"host:{u[7:].split('/')[0]}", f"path:{u.split('/')[3].split('?')[0]}"} | ({"field:ad"} if "?" in u else set()), bad) for u, bad in rows]
+    tokens = sorted(set().union(*(b for b, _ in bags)))
+    expected = {}
+    for size in (1, 2, 3):
+        for rule in map(frozenset, combinations(tokens, size)):
+            labels = [bad for bag, bad in bags if rule <= bag]
+            if sum(labels) >= 0.02 * len(rows) and sum(labels) >= 0.8 * len(labels):
+                confidence = sum(labels) / len(labels)
+                if not any(part < rule and known >= confidence for part, known in expected.items()):
+                    expected[rule] = confidence
+    assert expected
+    labelled = spark.createDataFrame(rows, "url string, unwanted boolean")
+    rules = urls.mine_rules(labelled, min_support=0.02).cache()
+    assert {frozenset(r.tokens): round(r.confidence, 9) for r in rules.collect()} == {k: round(v, 9) for k, v in expected.items()}
+    matched = {r.url for r in urls.match_rules(labelled, rules).collect()}
+    assert matched == {u for (u, _), (bag, _) in zip(rows, bags) if any(rule <= bag for rule in expected)}
+
+
+def test_pages_are_labelled_by_visible_text(spark):
+    """Pages are made up for the test."""
+    pages = {
+        "<p>Best CASINO, ever</p>": True,
+        "<p>casinos</p>": False,
+        "<a href='casino'>x</a><script>casino()</script><!-- casino -->": False,
+        "": False,
+        None: None,
+    }
+    rows = spark.createDataFrame([(str(i), h, "x") for i, h in enumerate(pages)], "url string, html string, unwanted string")
+    got = {r.url: r.unwanted for r in urls.label_pages(rows, ["Casino"]).collect()}
+    assert got == {str(i): label for i, label in enumerate(pages.values())}
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twice = once.unionByName(once).unionByName(once.where("vec_id = 20"))
+    got = neighbours.nearest(twice, twice.where("vec_id = 20"), k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [29, 28, 27, 26, 25, 24, 23, 22, 21, 19]
+
+
 def test_urls_without_labels(spark):
     none = spark.createDataFrame([], "url string, unwanted boolean")
     pages = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
