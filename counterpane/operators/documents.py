@@ -31,6 +31,21 @@ def _strip_offsets(c: Column) -> Column:
     return F.regexp_replace(F.coalesce(c, F.lit("")), OFFSET_PATTERN, "")
 
 
+def web_documents(raw: DataFrame, dates: StudyDates = StudyDates(), rules: DocumentRules = DocumentRules()) -> DataFrame:
+    """Deliveries of web news in the load-day window, as they came."""
+    docs = scan_partitions(raw, dates.feed_start, dates.feed_end).where(F.col("source_collection") == 1)
+    if not rules.include_translated:
+        docs = docs.where(F.coalesce(F.col("translation_info"), F.lit("")) == "")
+    return docs
+
+
+def first_loaded(docs: DataFrame) -> DataFrame:
+    """One row per record: that of the earliest load day, ties by the other columns in table order."""
+    rest = [c for c in docs.columns if c not in ("gkg_record_id", "partition_date")]
+    first = docs.groupBy("gkg_record_id").agg(F.min(F.struct("partition_date", *rest)).alias("d"))
+    return first.select("gkg_record_id", "d.*")
+
+
 def normalize_documents(
     raw: DataFrame,
     dates: StudyDates = StudyDates(),
@@ -45,9 +60,7 @@ def normalize_documents(
     the earliest delivery by ``(date_added, partition_date)``; ties are settled by a hash of the row, which
     ``keep_delivery`` returns with both in column ``delivery``.
     """
-    docs = scan_partitions(raw, dates.feed_start, dates.feed_end).where(F.col("source_collection") == 1)
-    if not rules.include_translated:
-        docs = docs.where(F.coalesce(F.col("translation_info"), F.lit("")) == "")
+    docs = web_documents(raw, dates, rules)
     content = ["source_name", "v2_tone", "v2_themes", "v2_persons", "v2_organizations", "v2_locations"]
     order = ["date_added", "partition_date", row_hash(content).alias("tie")]
     first = docs.groupBy("gkg_record_id").agg(F.min(F.struct(*order, *content)).alias("d")).select("gkg_record_id", "d.*")

@@ -133,7 +133,7 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------- group aggregates
 from counterpane.functions.sizing import grouped_for, materialize, work_dir
 from counterpane.operators import diagnostics as diag
-from counterpane.operators import synthetic
+from counterpane.operators import placebo, screening, synthetic
 from counterpane.operators import groups as group_ops
 from counterpane.operators import panel as panel_ops
 
@@ -316,6 +316,23 @@ def synthetic_control(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synthetic.synthetic_control(panel, spark.read.parquet(path), DATES)
 
 
+def theme_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the daily share of every news theme leads each panel's outcome before treatment."""
+    raw = docs_ops.first_loaded(docs_ops.web_documents(read_table(spark, tables_dir, "news_docs"), DATES, DOC_RULES))
+    normal = docs_ops.normalize_documents(raw, DATES, DOC_RULES)
+    context = docs_ops.us_context(docs_ops.tag_documents(normal, DOC_RULES))
+    overall = _rollup(spark, tables_dir).where("dimension = 'overall'").select("panel_id", "date", F.col("fake_merged").alias("y"))
+    days = panel_ops.days_of_period(read_table(spark, tables_dir, "study_periods"), "pretreatment")
+    return screening.theme_screening(context.select("date", "themes"), overall, days)
+
+
+def placebo_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The effect estimate at the real start and at earlier ones, when nothing had happened."""
+    days = (DATES.panel_end - DATES.rollout_start).days + 1
+    starts = placebo.placebo_starts(DATES.panel_start, DATES.rollout_start, days)
+    return placebo.placebo_effects(_panel(spark, tables_dir), DATES.rollout_start, starts, days)
+
+
 def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag 1, 7, 14 and 28 autocorrelation of every rollup member before treatment."""
     return diag.autocorrelation(_rollup(spark, tables_dir), DATES)
