@@ -77,6 +77,21 @@ def test_similar_groups(docs, rows, size, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_long_unlike_texts_are_not_sent_to_each_other(spark, monkeypatch):
+    # Made-up texts of 1,000 words that share 82 % of them: too few to link at 80 %, though some of the shared ones are looked up.
+    texts = [" ".join([f"w{k}" for k in range(820)] + [f"own{i}x{k}" for k in range(180)]) for i in range(6)]
+    sent, cut = [], similarity._fragments
+
+    def counted(dealt, size, common):
+        sent.append(dealt.count())
+        return cut(dealt, size, common)
+
+    monkeypatch.setattr(similarity, "_fragments", counted)
+    got = similarity.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(6)}
+    assert sum(sent) == 0
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 600])
 def test_remove_repeats(docs, rows, index_bytes, monkeypatch):
     """Also with parts so large for the index that they are split."""
