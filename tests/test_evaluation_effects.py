@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +78,29 @@ def test_bootstrap_is_deterministic_and_complete(spark):
     got = draws.collect()
     assert len(got) == 7 * 15 * 2
     assert all(r.value == pytest.approx(5.0) for r in got)
+
+
+@pytest.fixture(scope="module")
+def draws(spark):
+    """Two panels' draws, with cells, from residual blocks of one fold."""
+    start, end = dt.date(2021, 1, 6), dt.date(2021, 1, 20)
+    cells = spark.createDataFrame(
+        [(p, s, start + dt.timedelta(days=i), 5.0, float(i)) for p in (1, 2) for i in range(15) for s in ("a", "b")],
+        "panel_id long, series string, date date, c double, o double",
+    )
+    blocks = spark.createDataFrame(
+        [(p, 1, D0, o, s, 0.1 * o) for p in (1, 2) for o in range(14) for s in ("a", "b")],
+        "panel_id long, fold int, block_start date, offset int, series string, centred double",
+    )
+    drift = spark.createDataFrame([(p, 1, s, 0.0) for p in (1, 2) for s in ("a", "b")], "panel_id long, fold int, series string, drift double")
+    return cells, E.block_bootstrap(cells.drop("o"), blocks, drift, start, end, draws=7)
+
+
+def _shuffles(df):
+    """What the plan deals rows by, once for each shuffle."""
+    return re.findall(r"hashpartitioning\((.*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_draws_are_not_shuffled(draws):
+    assert draws[1].count() == 2 * 7 * 15 * 2
+    assert not [x for x in _shuffles(draws[1]) if "draw#" in x]
