@@ -104,3 +104,17 @@ def _shuffles(df):
 def test_draws_are_not_shuffled(draws):
     assert draws[1].count() == 2 * 7 * 15 * 2
     assert not [x for x in _shuffles(draws[1]) if "draw#" in x]
+
+
+def test_intervals_shuffle_only_sums_of_draws(spark, draws):
+    cells, drawn = draws
+    periods = spark.createDataFrame([("rollout", dt.date(2021, 1, 6), dt.date(2021, 1, 8))], "period string, start_date date, end_date date")
+    cohorts = spark.createDataFrame([("all", "a"), ("all", "b"), ("treated", "a")], "cohort string, series string")
+    out = E.effect_intervals(drawn, cells, periods, cohorts)
+    assert all("cohort#" in x for x in _shuffles(out) if "draw#" in x)
+    got = {(r.panel_id, r.cohort): r for r in out.collect()}
+    # The only block starts on the first day, so every draw has the residuals 0, 0.1 and 0.2.
+    total = sum(6 * math.exp(0.1 * i) - 1 - i for i in range(3))
+    for (_, cohort), r in got.items():
+        assert r.prevented_lower == pytest.approx(total * (2 if cohort == "all" else 1)) == pytest.approx(r.prevented_upper)
+    assert len(got) == 4
