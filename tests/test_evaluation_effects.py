@@ -118,3 +118,11 @@ def test_intervals_shuffle_only_sums_of_draws(spark, draws):
     for (_, cohort), r in got.items():
         assert r.prevented_lower == pytest.approx(total * (2 if cohort == "all" else 1)) == pytest.approx(r.prevented_upper)
     assert len(got) == 4
+
+
+def test_daily_bands_shuffle_no_draws(draws):
+    cells, drawn = draws
+    bands = E.daily_bands(drawn, cells.select("panel_id", "series", "date", "o"))
+    assert not [x for x in _shuffles(bands) if "draw#" in x]
+    assert sorted((r.date.day, round(r.total_median, 6)) for r in bands.where("panel_id = 1").collect())[:2] == [
+        (6, 10.0), (7, round(2 * (6 * math.exp(0.1) - 1), 6))]
