@@ -50,3 +50,20 @@ def test_residual_averages_use_mean_of_repeats_and_skip_absent_cells(spark):
     found = {r.date: r.average for r in got.collect()}
     assert found[DAY] == pytest.approx((2 * 10 - 3 * 4 - 2 * 1) / 5)
     assert found[DAY + dt.timedelta(days=1)] is None
+
+
+def test_long_arrays_are_not_shuffled_with_the_horizons(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    state = spark.createDataFrame([(1, d, [1.0, 2.0], [1.0], [0.5]) for d in days], "panel_id long, date date, state array<double>, lag0s array<double>, slope7s array<double>")
+    external = spark.createDataFrame([(d, [float(i)]) for i, d in enumerate(days)], "date date, ext array<double>")
+    targets = spark.createDataFrame([(1, d, [float(i)]) for i, d in enumerate(days)], "panel_id long, date date, y array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = design.direct_rows(state, external, targets, None, days[-1], days[0], stride=10, max_horizon=5)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        got = {(r.anchor_date, r.horizon): (r.features[2], r.targets) for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(target_date" not in plan
+    assert got == {(days[a], h): (float(a + h), [float(a + h)]) for a in (0, 10) for h in range(1, 6) if a + h < 12}
