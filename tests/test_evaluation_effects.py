@@ -126,3 +126,15 @@ def test_daily_bands_shuffle_no_draws(draws):
     assert not [x for x in _shuffles(bands) if "draw#" in x]
     assert sorted((r.date.day, round(r.total_median, 6)) for r in bands.where("panel_id = 1").collect())[:2] == [
         (6, 10.0), (7, round(2 * (6 * math.exp(0.1) - 1), 6))]
+
+
+def test_tasks_draw_for_few_days_each(draws, monkeypatch):
+    """Tasks are dealt by days: by size, all of these short rows would be drawn for in one task."""
+    monkeypatch.setattr(E, "DAYS_IN_TASK", 5)
+    start = dt.date(2021, 1, 6)
+    blocks = draws[0].select("panel_id", F.lit(1).alias("fold"), F.lit(D0).alias("block_start"), F.datediff("date", F.lit(start)).alias("offset"), "series", F.lit(0.0).alias("centred"))
+    drift = draws[0].select("panel_id", F.lit(1).alias("fold"), "series", F.lit(0.0).alias("drift")).distinct()
+    drawn = E.block_bootstrap(draws[0].drop("o"), blocks.where("offset < 14"), drift, start, dt.date(2021, 1, 20), draws=3)
+    tasks = drawn.groupBy(F.spark_partition_id()).agg(F.count_distinct("panel_id", "date").alias("days")).collect()
+    assert sum(r.days for r in tasks) == 30
+    assert len(tasks) > 3
