@@ -256,7 +256,9 @@ def fit_stage_two(prepared: dict, first: dict, families: dict[str, dict | None],
                   settings: ForecastSettings = ForecastSettings()) -> dict:
     """Fit stage two with every family on the factors of every stage-one family, and calibrate on the bridge window."""
     keys = ["panel_id", "anchor_date", "horizon"]
-    rows = prepared["stage2"].join(first["oof"].select(*keys, F.col("stage1").alias("lane"), "oof"), keys)
+    # The short factors are hashed, so that the long design rows needn't be sorted.
+    factors = first["oof"].select(*keys, F.col("stage1").alias("lane"), "oof").hint("shuffle_hash")
+    rows = prepared["stage2"].join(factors, keys)
     rows = _complete_targets(_augment(rows, prepared["recon"], "oof")).where(F.col("features").isNotNull())
     designs = materialize_large(learners.pack(rows, ["anchor_date"]))
     ends = {"final": None, "bridge": first["bridge_start"] - dt.timedelta(days=1)}
