@@ -67,3 +67,15 @@ def test_long_arrays_are_not_shuffled_with_the_horizons(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(target_date" not in plan
     assert got == {(days[a], h): (float(a + h), [float(a + h)]) for a in (0, 10) for h in range(1, 6) if a + h < 12}
+
+
+def test_missing_entries_are_zero_in_design_rows(spark):
+    """Also a projection with only one known part is missing, not that part."""
+    state = spark.createDataFrame([(1, DAY, [None, float("nan"), 3.0], [None, 1.0], [2.0, 0.0])],
+                                  "panel_id long, date date, state array<double>, lag0s array<double>, slope7s array<double>")
+    external = spark.createDataFrame([(DAY + dt.timedelta(days=1), [float("inf"), 5.0])], "date date, ext array<double>")
+    rows = design.direct_rows(state, external, None, None, DAY + dt.timedelta(days=2), DAY, 1, 2)
+    got = {r.horizon: r.features for r in design.pad_missing_external(rows, 2, 3).collect()}
+    assert got[1][:5] == [0.0, 0.0, 3.0, 0.0, 5.0] and got[2][:5] == [0.0, 0.0, 3.0, 0.0, 0.0]
+    assert got[1][-2:] == got[2][-2:] == [0.0, 1.0]
+    assert all(r.features[0] == 0.0 for r in rows.collect())
