@@ -7,22 +7,17 @@ import pytest
 from counterpane.functions import sizing
 
 
-def _shuffle_files(spark) -> int:
+def _shuffle_files(spark) -> set[str]:
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+    names = [files.apply(i).getName() for i in range(files.size())]
+    return {n for n in names if n.startswith("shuffle_")}
 
 
 @pytest.mark.parametrize("cut", [sizing.materialize, sizing.materialize_large])
 def test_shuffle_files_go_with_the_write(spark, cut):
     before, setting = _shuffle_files(spark), spark.conf.get(sizing.CLEANUP)
-
-    def run(n: int) -> int:
-        return cut(spark.range(1000).selectExpr(f"id % {n} AS k").groupBy("k").count()).count()
-
     with ThreadPool(3) as pool:
-        assert pool.map(run, [5, 6, 7]) == [5, 6, 7]
-    # Counting the result shuffles one short row for each of its files.
-    counted = _shuffle_files(spark) - before
-    cut(spark.range(1000).selectExpr("id % 9 AS k").groupBy("k").count())
-    assert _shuffle_files(spark) - before == counted
+        cuts = pool.map(lambda n: cut(spark.range(1000).selectExpr(f"id % {n} AS k").groupBy("k").count()), [5, 6, 7])
+    assert not _shuffle_files(spark) - before
     assert spark.conf.get(sizing.CLEANUP) == setting
+    assert [x.count() for x in cuts] == [5, 6, 7]
